@@ -90,44 +90,57 @@ def row_digest(seed: int, keys: Sequence[str]) -> Column:
 def stratified_sample(rows: DataFrame, fraction: float, seed: int,
                       keys: Sequence[str] = RATING_KEYS, label: str = "rating",
                       materialize: Materialize = _keep,
-                      digits: int = DIGEST_DIGITS) -> DataFrame:
+                      digits: int = DIGEST_DIGITS, group: Sequence[str] = ()) -> DataFrame:
     """Every row of ``rows`` with a non-null label, plus ``stratum`` and ``sampled``.
 
     Exactly ``ceil(fraction * n)`` rows of a stratum of ``n`` are sampled,
     computed in exact decimal arithmetic.  Repeated rows keep their count.
+    With ``group`` columns, every group (for example one archive) gets its
+    own strata and quotas.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie in [0, 1]")
+    group = list(group)
     columns = rows.columns
     rows = rows.where(F.col(label).isNotNull())
-    cuts = cut_points(rows, label)
-    keyed = rows.withColumns({"stratum": stratum_of(F.col(label), cuts),
-                              "_h": row_digest(seed, keys)})
+    if group:
+        probs = F.array(*[F.lit(p) for p in QUANTILE_PROBS])
+        cuts = rows.groupBy(*group).agg(F.array_sort(F.array_distinct(F.percentile(label, probs))).alias("_cuts"))
+        cuts = materialize("sample_cuts", cuts)
+        interior = F.slice("_cuts", 2, F.greatest(F.size("_cuts") - 2, F.lit(0)))
+        stratum = (F.size(F.filter(interior, lambda c: c < F.col(label))) + 1).cast("int")
+        keyed = rows.join(cuts, group).withColumn("stratum", stratum).drop("_cuts")
+    else:
+        keyed = rows.withColumn("stratum", stratum_of(F.col(label), cut_points(rows, label)))
+    keyed = keyed.withColumn("_h", row_digest(seed, [*group, *keys]))
     keyed = keyed.withColumn("_b", F.conv(F.substring("_h", 1, digits), 16, 10).cast("int"))
+    part_cols = [*group, "stratum"]
 
-    by_prefix = Window.partitionBy("stratum").orderBy("_b")
+    by_prefix = Window.partitionBy(*part_cols).orderBy("_b")
     before = F.coalesce(F.sum("_n").over(by_prefix.rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))
-    quota = F.ceil(F.lit(Decimal(str(fraction))) * F.sum("_n").over(Window.partitionBy("stratum")))
-    buckets = (keyed.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    quota = F.ceil(F.lit(Decimal(str(fraction))) * F.sum("_n").over(Window.partitionBy(*part_cols)))
+    buckets = (keyed.groupBy(*part_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
                .withColumns({"_before": before, "_quota": quota.cast("bigint")})
-               .select("stratum", "_b",
+               .select(*part_cols, "_b",
                        F.when(F.col("_before") + F.col("_n") <= F.col("_quota"), "all")
                         .when(F.col("_before") >= F.col("_quota"), "none")
                         .otherwise("part").alias("_take"),
                        (F.col("_quota") - F.col("_before")).alias("_need")))
-    # At most strata * 16**digits rows: a bounded table, safe to broadcast.
     buckets = materialize("sample_buckets", buckets)
-    flagged = keyed.join(F.broadcast(buckets), ["stratum", "_b"])
+    if not group:
+        # At most strata * 16**digits rows: a bounded table, safe to broadcast.
+        buckets = F.broadcast(buckets)
+    flagged = keyed.join(buckets, [*part_cols, "_b"])
 
     out_cols = [*columns, "stratum", "sampled"]
     whole = (flagged.where(F.col("_take") != "part")
              .withColumn("sampled", F.col("_take") == "all").select(*out_cols))
 
     order = ["_h", *keys, *[c for c in columns if c not in keys]]
-    by_digest = Window.partitionBy("stratum", "_b").orderBy(*order)
+    by_digest = Window.partitionBy(*part_cols, "_b").orderBy(*order)
     distinct = (flagged.where(F.col("_take") == "part")
-                .groupBy(*columns, "stratum", "_b", "_h", "_need")
+                .groupBy(*dict.fromkeys([*columns, *part_cols, "_b", "_h", "_need"]))
                 .agg(F.count(F.lit(1)).alias("_m")))
     taken = F.coalesce(F.sum("_m").over(by_digest.rowsBetween(Window.unboundedPreceding, -1)),
                        F.lit(0))
@@ -163,7 +176,8 @@ def approx_sample(rows: DataFrame, fraction: float, seed: int, label: str = "rat
 
 
 def coverage_split(flagged: DataFrame, keep_label: str, held_label: str,
-                   uncovered_label: str, covered_by: Sequence[str] = ("movie_id", "user_id")
+                   uncovered_label: str,
+                   covered_by: Sequence[Sequence[str]] = (("movie_id",), ("user_id",))
                    ) -> DataFrame:
     """Label rows by ``sampled`` and by whether their keys occur among unsampled rows.
 
@@ -174,8 +188,8 @@ def coverage_split(flagged: DataFrame, keep_label: str, held_label: str,
     kept = flagged.where(~F.col("sampled"))
     held = flagged.where(F.col("sampled"))
     for i, key in enumerate(covered_by):
-        present = kept.select(key).distinct().withColumn(f"_c{i}", F.lit(True))
-        held = held.join(present, key, "left")
+        present = kept.select(*key).distinct().withColumn(f"_c{i}", F.lit(True))
+        held = held.join(present, list(key), "left")
     covered = F.lit(True)
     for i, _ in enumerate(covered_by):
         covered = covered & F.coalesce(F.col(f"_c{i}"), F.lit(False))

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinebias.operators import effects as fx
-from cinebias.operators import explore, splits
-from cinebias.operators.enrich import movie_years, usable
+from cinebias.operators import (evaluation, explore, ingest, joint, monitor, quality, recommend,
+                                releases, splits, tuning)
+from cinebias.operators.enrich import catalog_attributes, movie_years
 from cinebias.plans.common import Inputs
+from cinebias.sources import archives
+from cinebias.sources.lines import scan_movie_lines, scan_rating_lines
 
 SPLIT_COLUMNS = ["user_id", "movie_id", "rating", "ts", "title", "genres", "year", "split"]
 
@@ -163,3 +166,250 @@ def top_movies_by_effect(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return explore.top_by_effect(_item_effects(job), job.movies(), k)
 
 
+# ------------------------------------------------------- evaluation and scoring
+def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Test RMSE of the six nested models fitted on the training split, written as a table."""
+    job = Inputs(spark, base, "model_leaderboard")
+    board = evaluation.leaderboard(job.train(), job.test(), materialize=job.scratch)
+    return job.store.write("leaderboard", board)
+
+
+def validate_full_model(spark: SparkSession, base: str) -> DataFrame:
+    """The full model refitted on dev with a fresh mean, scored on validation."""
+    job = Inputs(spark, base, "validate_full_model")
+    model = job.fit(job.dev(), fx.full_stages())
+    return job.store.write("validation_result", evaluation.model_rmse(model, job.validation()))
+
+
+def validate_item_user_model(spark: SparkSession, base: str) -> DataFrame:
+    """The shrunken movie and user model refitted on dev, scored on validation."""
+    job = Inputs(spark, base, "validate_item_user_model")
+    model = job.fit(job.dev(), fx.PRESETS[4][1])
+    return job.store.write("validation_result", evaluation.model_rmse(model, job.validation()))
+
+
+def _valid_delivered(job: Inputs) -> DataFrame:
+    """Valid delivered rating lines with their movie's year and genres."""
+    lines = ingest.valid_lines(job.store.source("rating_lines"))
+    attrs = catalog_attributes(job.movies()).select("movie_id", "year", "genres")
+    return lines.join(attrs, "movie_id", "left")
+
+
+def predict_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid delivered rating scored with the saved full model."""
+    job = Inputs(spark, base, "predict_ratings")
+    scored = job.full_model().transform(_valid_delivered(job))
+    return scored.select("source_file", "line_no", "user_id", "movie_id", "rating", "prediction")
+
+
+def score_new_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """The saved full model's error on delivered ratings, per UTC day of arrival and overall."""
+    job = Inputs(spark, base, "score_new_ratings")
+    scored = job.full_model().transform(_valid_delivered(job))
+    return monitor.daily_error(scored)
+
+
+# ----------------------------------------------------------------------- tuning
+def tune_item_user_penalty(spark: SparkSession, base: str) -> DataFrame:
+    """Test RMSE of the shared movie and user penalty over 0, 0.1, ..., 10."""
+    job = Inputs(spark, base, "tune_item_user_penalty")
+    sweep = tuning.sweep_stage(job.train(), job.test(), [("movie", 0.0), ("user", 0.0)], 0,
+                               tuning.grid(0, 10, 0.1), tied=[1], materialize=job.scratch)
+    return tuning.best_flag(sweep, "rmse", ["penalty"])
+
+
+def _genre_sweep(spark: SparkSession, base: str, name: str, year_added: bool) -> DataFrame:
+    job = Inputs(spark, base, name)
+    stages = [("movie", 4.9), ("user", 4.9), ("year", 0.0), ("genres", 0.0)]
+    sweep = tuning.sweep_stage(job.train(), job.test(), stages, 3, tuning.grid(33, 37, 0.5),
+                               year_added=year_added, materialize=job.scratch)
+    return tuning.best_flag(sweep, "rmse", ["penalty"])
+
+
+def tune_genre_penalty(spark: SparkSession, base: str) -> DataFrame:
+    """Test RMSE of the genre penalty over 33, 33.5, ..., 37 with earlier stages fixed."""
+    return _genre_sweep(spark, base, "tune_genre_penalty", False)
+
+
+def tune_genre_penalty_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """The genre sweep with the year effect added back in the genre residual."""
+    return _genre_sweep(spark, base, "tune_genre_penalty_as_written", True)
+
+
+def tune_year_penalty(spark: SparkSession, base: str) -> DataFrame:
+    """Test RMSE of a year penalty over 0, 5, ..., 100 with movie and user fixed."""
+    job = Inputs(spark, base, "tune_year_penalty")
+    stages = [("movie", 4.9), ("user", 4.9), ("year", 0.0)]
+    sweep = tuning.sweep_stage(job.train(), job.test(), stages, 2, tuning.grid(0, 100, 5),
+                               materialize=job.scratch)
+    return tuning.best_flag(sweep, "rmse", ["penalty"])
+
+
+def tune_item_user_penalties_separately(spark: SparkSession, base: str) -> DataFrame:
+    """Test RMSE over a grid of separate movie and user penalties, 0 to 10 by 0.5 each."""
+    job = Inputs(spark, base, "tune_item_user_penalties_separately")
+    values = tuning.grid(0, 10, 0.5)
+    sweep = tuning.sweep_two_penalties(job.train(), job.test(), values, values,
+                                       materialize=job.scratch)
+    return tuning.best_flag(sweep, "rmse", ["penalty_movie", "penalty_user"])
+
+
+def cross_validate_penalty(spark: SparkSession, base: str) -> DataFrame:
+    """5-fold cross-validated RMSE of the shared penalty over 0, 0.5, ..., 10 on dev."""
+    job = Inputs(spark, base, "cross_validate_penalty")
+    return tuning.cross_validate(job.dev(), tuning.grid(0, 10, 0.5), materialize=job.scratch)
+
+
+def tune_all_penalties(spark: SparkSession, base: str, passes: int = 2) -> DataFrame:
+    """Coordinate search of all four stage penalties for the lowest full-model test RMSE."""
+    job = Inputs(spark, base, "tune_all_penalties")
+    result = tuning.coordinate_search(job.train(), job.test(), fx.FULL_PENALTIES, passes=passes,
+                                      materialize=job.scratch)
+    return job.store.write("penalty_search", result)
+
+
+# --------------------------------------------------------------- recommendation
+def _regularized(job: Inputs) -> fx.EffectsModel:
+    return job.fit(job.usable_rated(), fx.PRESETS[4][1])
+
+
+def score_movies_for_user(spark: SparkSession, base: str, user_id: int | None = None) -> DataFrame:
+    """One user's predicted rating for every movie with an effect."""
+    job = Inputs(spark, base, "score_movies_for_user")
+    user = recommend.sample_user(job.ratings()) if user_id is None else user_id
+    return recommend.score_movies_for_user(_regularized(job), user)
+
+
+def unseen_movies_for_user(spark: SparkSession, base: str, user_id: int | None = None) -> DataFrame:
+    """The scored movies one user has not rated yet."""
+    job = Inputs(spark, base, "unseen_movies_for_user")
+    user = recommend.sample_user(job.ratings()) if user_id is None else user_id
+    return recommend.unseen_movies_for_user(_regularized(job), job.ratings(), user)
+
+
+def recommend_for_user(spark: SparkSession, base: str, user_id: int | None = None) -> DataFrame:
+    """The five best-predicted unseen movies for one user, with titles."""
+    job = Inputs(spark, base, "recommend_for_user")
+    user = recommend.sample_user(job.ratings()) if user_id is None else user_id
+    return recommend.recommend_for_user(_regularized(job), job.ratings(), job.movies(), user)
+
+
+def recommend_for_user_as_written(spark: SparkSession, base: str,
+                                  user_id: int | None = None) -> DataFrame:
+    """Five movies for one user from the model fitted on train, excluding movies rated in dev."""
+    job = Inputs(spark, base, "recommend_for_user_as_written")
+    user = recommend.sample_user(job.ratings()) if user_id is None else user_id
+    model = job.fit(job.train(), fx.PRESETS[4][1])
+    return recommend.recommend_for_user(model, job.dev(), job.movies(), user)
+
+
+def _all_users(job: Inputs, model: fx.EffectsModel) -> DataFrame:
+    return recommend.recommend_all(recommend.movie_parts(model, job.movies()),
+                                   recommend.user_effects(model), job.ratings(), job.movies(),
+                                   materialize=job.scratch)
+
+
+def recommend_all_users(spark: SparkSession, base: str) -> DataFrame:
+    """Five unseen movies for every user with a user effect, written as a table."""
+    job = Inputs(spark, base, "recommend_all_users")
+    return job.store.write("recommendations", _all_users(job, _regularized(job)))
+
+
+def recommend_all_users_full_model(spark: SparkSession, base: str) -> DataFrame:
+    """Five unseen movies for every user from the full model, written as a table."""
+    job = Inputs(spark, base, "recommend_all_users_full_model")
+    return job.store.write("recommendations", _all_users(job, job.full_model()))
+
+
+def serve_rec_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored request answered with its user's five recommendations; others reported."""
+    job = Inputs(spark, base, "serve_rec_requests")
+    recs = job.store.write("recommendations", _all_users(job, _regularized(job)))
+    answers, unanswered = recommend.serve_requests(job.store.source("rec_requests"), recs)
+    job.store.write("unanswered_requests", unanswered)
+    return job.store.write("answers", answers)
+
+
+# ------------------------------------------------------------ sources and ingest
+def scan_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivered rating line parsed into typed fields, unvalidated."""
+    return scan_rating_lines(Inputs(spark, base, "scan_ratings").store.source("rating_lines"))
+
+
+def scan_movies(spark: SparkSession, base: str) -> DataFrame:
+    """Every catalog dump line cut into movie id, title and genres."""
+    return scan_movie_lines(Inputs(spark, base, "scan_movies").store.source("movie_lines"))
+
+
+def ingest_rating_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Judge the delivered rating lines and append the new ratings; idempotent."""
+    job = Inputs(spark, base, "ingest_rating_lines")
+    return ingest.ingest_rating_lines(job.store, job.store.source("rating_lines"))
+
+
+def ingest_movie_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the catalog from the dump, last line per id winning; idempotent."""
+    job = Inputs(spark, base, "ingest_movie_lines")
+    return ingest.ingest_movie_lines(job.store, job.store.source("movie_lines"))
+
+
+def scan_archive_member(spark: SparkSession, base: str, member: str = "ratings.dat") -> DataFrame:
+    """The text lines of one member of every stored zip archive; archives lacking it reported."""
+    job = Inputs(spark, base, "scan_archive_member")
+    scanned = job.store.write("scan", archives.scan_member(job.store.source("archives"), member))
+    job.store.write("missing_member", scanned.where(~F.col("found")).select("archive_id", "path"))
+    return scanned.where(F.col("found")).select("archive_id", "path", "line_no", "line")
+
+
+def ingest_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Every zipped release's ratings, typed and enriched with that release's titles."""
+    job = Inputs(spark, base, "ingest_archives")
+    rows, quarantine = releases.release_ratings(job.store.source("archives"), job.scratch)
+    job.store.write("quarantine", quarantine)
+    return job.store.write("rated", rows)
+
+
+def wrangle_archives_to_holdout(spark: SparkSession, base: str) -> DataFrame:
+    """Each release's ratings split alone into dev and a 10% validation set with add-back."""
+    job = Inputs(spark, base, "wrangle_archives_to_holdout")
+    rows, quarantine = releases.release_ratings(job.store.source("archives"), job.scratch)
+    job.store.write("quarantine", quarantine)
+    split = releases.release_holdout(rows.drop("year"), materialize=job.scratch)
+    split.write.mode("overwrite").partitionBy("split").parquet(job.store.path("holdout"))
+    return job.store.read("holdout").select("archive_id", "user_id", "movie_id", "rating", "ts",
+                                            "title", "genres", "split")
+
+
+# ---------------------------------------------------------------------- quality
+def rating_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of each kind of defect in the ratings table."""
+    job = Inputs(spark, base, "rating_quality_report")
+    return quality.rating_quality_report(job.ratings(), job.movies())
+
+
+def resolve_repeat_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """One current rating per user and movie, the latest winning."""
+    return quality.resolve_repeat_ratings(Inputs(spark, base, "resolve_repeat_ratings").ratings())
+
+
+def orphan_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Rated movie ids missing from the catalog, with volume and dump presence."""
+    job = Inputs(spark, base, "orphan_ratings")
+    return quality.orphan_ratings(job.ratings(), job.movies(), job.store.source("movie_lines"))
+
+
+def catalog_duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Movie ids listed on more than one catalog dump line."""
+    job = Inputs(spark, base, "catalog_duplicate_ids")
+    return quality.catalog_duplicate_ids(job.store.source("movie_lines"), job.movies())
+
+
+def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct users, movies and user-movie pairs."""
+    return quality.approx_distinct_counts(Inputs(spark, base, "approx_distinct_counts").ratings())
+
+
+def fit_item_user_joint(spark: SparkSession, base: str) -> DataFrame:
+    """Movie and user effects solving the joint penalised least-squares problem."""
+    job = Inputs(spark, base, "fit_item_user_joint")
+    return joint.fit_joint(job.usable_ratings(), 4.9, materialize=job.scratch)

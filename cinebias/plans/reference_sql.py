@@ -188,3 +188,287 @@ ranked AS (SELECT k AS movie_id, n, e AS effect,
 SELECT r.rank, r.movie_id, m.title, r.n, r.effect
 FROM ranked r LEFT JOIN movies m ON r.movie_id = m.movie_id WHERE r.rank <= 10
 """
+
+
+def _score_cte(name: str, source: str, prefix: str, n_stages: int) -> str:
+    """``source`` rows with ``pred``: mu plus the first ``n_stages`` effects of ``prefix``."""
+    kinds = ["movie_id", "user_id", "year", "genres"]
+    joins = "".join(f" LEFT JOIN {prefix}_{j} e{j} ON s.{kinds[j - 1]} IS NOT DISTINCT FROM e{j}.k"
+                    for j in range(1, n_stages + 1))
+    pred = "m.mu" + "".join(f" + e{j}.e" for j in range(1, n_stages + 1))
+    return f"{name} AS (SELECT s.*, {pred} AS pred FROM {source} s CROSS JOIN {prefix}_mu m{joins})"
+
+
+# RMSE that is NULL when any prediction is missing.
+def _rmse(pred: str = "pred") -> str:
+    return f"CASE WHEN count({pred}) = count(*) THEN sqrt(avg(power(rating - {pred}, 2))) END"
+
+
+_LADDER = [("Global Mean", "a", 0), ("Movie Mean Model", "a", 1),
+           ("Movie Mean with User Effect Model", "a", 2),
+           ("Regularized Movie Mean and User Effects", "b", 2),
+           ("Regularized Movie Mean and User Effects, with Year Effect", "b", 3),
+           ("Regularized Movie Mean and User Effects, with Year and Genre Effects", "b", 4)]
+
+MODEL_LEADERBOARD = ("WITH " + SPLITS_CTE + ",\n" + _effects_cte("train", (0.0, 0.0), prefix="a")
+                     + ",\n" + _effects_cte("train", (4.9, 4.9, 0.0, 35.0), prefix="b") + ",\n"
+                     + ",\n".join(_score_cte(f"s{i}", "test", p, k) for i, (_, p, k) in enumerate(_LADDER, 1))
+                     + "\n" + "\nUNION ALL ".join(
+                         f"SELECT {i} AS model_no, '{label}' AS method, {_rmse()} AS rmse FROM s{i}"
+                         for i, (label, _, _) in enumerate(_LADDER, 1)))
+
+VALIDATE_FULL_MODEL = ("WITH " + SPLITS_CTE + ",\n" + _effects_cte("dev", (4.9, 4.9, 0.0, 35.0))
+                       + ",\n" + _score_cte("scored", "validation", "fx", 4)
+                       + f"\nSELECT (SELECT mu FROM fx_mu) AS mu, count(*) AS n, {_rmse()} AS rmse FROM scored")
+
+VALIDATE_ITEM_USER_MODEL = ("WITH " + SPLITS_CTE + ",\n" + _effects_cte("dev", (4.9, 4.9))
+                            + ",\n" + _score_cte("scored", "validation", "fx", 2)
+                            + f"\nSELECT (SELECT mu FROM fx_mu) AS mu, count(*) AS n, {_rmse()} AS rmse FROM scored")
+
+# Rating lines cut at '::' or tab, after one trailing carriage return is removed.
+PARSED_LINES_CTE = r"""
+pieces AS (
+  SELECT *, regexp_split_to_array(regexp_replace(line, '\r$', ''), '::|\t') AS f FROM rating_lines
+),
+parsed AS (
+  SELECT source_file, line_no, received_at, len(f)::INTEGER AS n_fields,
+    CASE WHEN regexp_full_match(trim(f[1], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[1], ' ') AS BIGINT) END AS user_id,
+    CASE WHEN regexp_full_match(trim(f[2], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[2], ' ') AS BIGINT) END AS movie_id,
+    CASE WHEN regexp_full_match(trim(f[3], ' '), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(f[3], ' ') AS DOUBLE) END AS rating,
+    CASE WHEN regexp_full_match(trim(f[4], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[4], ' ') AS BIGINT) END AS ts
+  FROM pieces
+),
+judged AS (
+  SELECT *, n_fields = 4 AND user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+            AND ts IS NOT NULL AND user_id > 0 AND movie_id > 0
+            AND rating BETWEEN 0.5 AND 5.0 AND floor(rating * 2) = rating * 2
+            AND ts >= 0 AND ts <= epoch(received_at) + 604800 AS valid
+  FROM parsed
+)
+"""
+
+SCAN_RATINGS = ("WITH " + PARSED_LINES_CTE
+                + "SELECT source_file, line_no, received_at, n_fields, user_id, movie_id, rating, ts FROM parsed")
+
+SCAN_MOVIES = r"""
+WITH cut AS (
+  SELECT line_no, regexp_replace(line, '\r$', '') AS l FROM movie_lines
+), parts AS (
+  SELECT line_no,
+         CASE WHEN strpos(l, '::') = 0 THEN l ELSE l[1:strpos(l, '::') - 1] END AS f1,
+         CASE WHEN strpos(l, '::') = 0 THEN NULL ELSE l[strpos(l, '::') + 2:] END AS rest
+  FROM cut
+)
+SELECT line_no,
+       CASE WHEN regexp_full_match(trim(f1, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f1, ' ') AS BIGINT) END AS movie_id,
+       coalesce(CASE WHEN strpos(rest, '::') = 0 THEN rest ELSE rest[1:strpos(rest, '::') - 1] END, '') AS title,
+       coalesce(CASE WHEN strpos(rest, '::') = 0 THEN NULL ELSE rest[strpos(rest, '::') + 2:] END, '') AS genres
+FROM parts
+"""
+
+_FULL_MODEL_CTE = RATED_CTE + ",\n" + _effects_cte("usable", (4.9, 4.9, 0.0, 35.0))
+
+PREDICT_RATINGS = ("WITH " + PARSED_LINES_CTE + "," + _FULL_MODEL_CTE + r""",
+lines AS (
+  SELECT j.source_file, j.line_no, j.received_at, j.user_id, j.movie_id, j.rating, m.genres,
+         nullif(regexp_extract(m.title, '\(([0-9]{4})\)', 1), '') AS year
+  FROM judged j LEFT JOIN movies m ON j.movie_id = m.movie_id WHERE j.valid
+),
+""" + _score_cte("scored", "lines", "fx", 4) + """
+SELECT source_file, line_no, user_id, movie_id, rating, pred AS prediction FROM scored
+""")
+
+SCORE_NEW_RATINGS = ("SELECT CAST(received_at AS DATE) AS day, count(*) AS n_lines, count(prediction) AS n_scored,"
+                     " sqrt(avg(power(rating - prediction, 2))) AS rmse FROM ("
+                     + PREDICT_RATINGS.replace(
+                         "SELECT source_file, line_no, user_id, movie_id, rating, pred AS prediction FROM scored",
+                         "SELECT received_at, rating, pred AS prediction FROM scored")
+                     + ") GROUP BY ROLLUP (CAST(received_at AS DATE))")
+
+
+def _sweep_query(stage_pens: list[str], grid_sql: str, score_stages: int, year_added: bool = False) -> str:
+    """Test RMSE per grid value ``p`` of a model whose stage penalties may reference ``p``."""
+    kinds = ["movie_id", "user_id", "year", "genres"][:len(stage_pens)]
+    parts = [f"grid AS (SELECT unnest({grid_sql}) AS p)",
+             "tmu AS (SELECT avg(rating) AS mu FROM train)"]
+    for i, (key, pen) in enumerate(zip(kinds, stage_pens), start=1):
+        joins = "".join(f" LEFT JOIN t{j} ON t{j}.p = g.p AND r.{kinds[j - 1]} IS NOT DISTINCT FROM t{j}.k"
+                        for j in range(1, i))
+        resid = "r.rating - tmu.mu" + "".join(f" - t{j}.e" for j in range(1, i))
+        if year_added and key == "genres":
+            resid += " + 2 * t3.e"
+        parts.append(f"t{i} AS (SELECT g.p, r.{key} AS k, sum({resid}) / (count(*) + {pen}) AS e "
+                     f"FROM train r CROSS JOIN grid g CROSS JOIN tmu{joins} GROUP BY g.p, r.{key})")
+    joins = "".join(f" LEFT JOIN t{j} ON t{j}.p = g.p AND s.{kinds[j - 1]} IS NOT DISTINCT FROM t{j}.k"
+                    for j in range(1, score_stages + 1))
+    pred = "tmu.mu" + "".join(f" + t{j}.e" for j in range(1, score_stages + 1))
+    parts.append(f"scored AS (SELECT g.p, s.rating, {pred} AS pred FROM test s CROSS JOIN grid g "
+                 f"CROSS JOIN tmu{joins})")
+    return ("WITH " + SPLITS_CTE + ",\n" + ",\n".join(parts) + f"""
+SELECT p AS penalty, rmse,
+       row_number() OVER (ORDER BY rmse ASC NULLS LAST, p) = 1 AND rmse IS NOT NULL AS is_best
+FROM (SELECT p, {_rmse()} AS rmse FROM scored GROUP BY p)
+""")
+
+
+TUNE_ITEM_USER_PENALTY = _sweep_query(["g.p", "g.p"], "range(0, 101)::DOUBLE[]", 2).replace(
+    "unnest(range(0, 101)::DOUBLE[])", "unnest(range(0, 101)) / 10.0")
+TUNE_GENRE_PENALTY = _sweep_query(["4.9", "4.9", "0.0", "g.p"], "[33, 33.5, 34, 34.5, 35, 35.5, 36, 36.5, 37]::DOUBLE[]", 4)
+TUNE_GENRE_PENALTY_AS_WRITTEN = _sweep_query(
+    ["4.9", "4.9", "0.0", "g.p"], "[33, 33.5, 34, 34.5, 35, 35.5, 36, 36.5, 37]::DOUBLE[]", 4, year_added=True)
+TUNE_YEAR_PENALTY = _sweep_query(["4.9", "4.9", "g.p"], "range(0, 105, 5)::DOUBLE[]", 3)
+
+TUNE_ITEM_USER_PENALTIES_SEPARATELY = "WITH " + SPLITS_CTE + """,
+grid AS (SELECT a.x / 2.0 AS a, b.x / 2.0 AS b FROM range(0, 21) a(x), range(0, 21) b(x)),
+tmu AS (SELECT avg(rating) AS mu FROM train),
+tm AS (SELECT g.a, r.movie_id AS k, sum(r.rating - tmu.mu) / (count(*) + g.a) AS e
+       FROM train r CROSS JOIN (SELECT DISTINCT a FROM grid) g CROSS JOIN tmu GROUP BY g.a, r.movie_id),
+tu AS (SELECT g.a, g.b, r.user_id AS k, sum(r.rating - tmu.mu - tm.e) / (count(*) + g.b) AS e
+       FROM train r CROSS JOIN grid g CROSS JOIN tmu
+       JOIN tm ON tm.a = g.a AND tm.k = r.movie_id GROUP BY g.a, g.b, r.user_id),
+scored AS (SELECT g.a, g.b, s.rating, tmu.mu + tm.e + tu.e AS pred
+           FROM test s CROSS JOIN grid g CROSS JOIN tmu
+           LEFT JOIN tm ON tm.a = g.a AND tm.k = s.movie_id
+           LEFT JOIN tu ON tu.a = g.a AND tu.b = g.b AND tu.k = s.user_id)
+SELECT a AS penalty_movie, b AS penalty_user, rmse,
+       row_number() OVER (ORDER BY rmse ASC NULLS LAST, a, b) = 1 AND rmse IS NOT NULL AS is_best
+FROM (SELECT a, b, """ + _rmse() + """ AS rmse FROM scored GROUP BY a, b)
+"""
+
+# The demonstration user: the smallest id with at least 50 usable ratings,
+# else the most active user.
+SAMPLE_USER_CTE = """
+user_counts AS (SELECT user_id, count(*) AS n FROM ratings WHERE rating IS NOT NULL GROUP BY user_id),
+sample_user AS (
+  SELECT coalesce((SELECT min(user_id) FROM user_counts WHERE n >= 50),
+                  (SELECT user_id FROM user_counts ORDER BY n DESC, user_id LIMIT 1)) AS u
+)"""
+
+_REG_MODEL_CTE = RATED_CTE + ",\n" + _effects_cte("usable", (4.9, 4.9)) + "," + SAMPLE_USER_CTE
+
+SCORE_MOVIES_FOR_USER = "WITH " + _REG_MODEL_CTE + """
+SELECT m.k AS movie_id, mu.mu + m.e + u.e AS prediction
+FROM fx_1 m CROSS JOIN fx_mu mu JOIN fx_2 u ON u.k = (SELECT u FROM sample_user)
+"""
+
+UNSEEN_MOVIES_FOR_USER = ("SELECT * FROM (" + SCORE_MOVIES_FOR_USER + ") s WHERE movie_id NOT IN "
+                          "(SELECT movie_id FROM ratings WHERE user_id = (" + "WITH " + SAMPLE_USER_CTE
+                          + " SELECT u FROM sample_user))")
+
+
+def _recommend_one(model_cte: str, history: str, extra_cte: str = "") -> str:
+    return ("WITH " + model_cte + extra_cte + """,
+cand AS (
+  SELECT m.k AS movie_id, mu.mu + m.e AS part, u.e AS ue, u.k AS user_id
+  FROM fx_1 m CROSS JOIN fx_mu mu JOIN fx_2 u ON u.k = (SELECT u FROM sample_user)
+  WHERE m.k NOT IN (SELECT movie_id FROM """ + history + """ WHERE user_id = (SELECT u FROM sample_user))
+),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY round(part, 9) DESC, movie_id) AS INTEGER) AS rank FROM cand)
+SELECT r.user_id, r.rank, r.movie_id, mv.title, r.part + r.ue AS prediction
+FROM ranked r LEFT JOIN movies mv ON mv.movie_id = r.movie_id WHERE r.rank <= 5
+""")
+
+
+RECOMMEND_FOR_USER = _recommend_one(_REG_MODEL_CTE, "ratings")
+RECOMMEND_FOR_USER_AS_WRITTEN = _recommend_one(
+    SPLITS_CTE + ",\n" + _effects_cte("train", (4.9, 4.9)) + "," + SAMPLE_USER_CTE, "dev")
+
+
+def _recommend_all(model_cte: str, part_sql: str, part_joins: str) -> str:
+    return ("WITH " + model_cte + f""",
+parts AS (SELECT m.k AS movie_id, {part_sql} AS part FROM fx_1 m CROSS JOIN fx_mu mu {part_joins}),
+cand AS (
+  SELECT u.k AS user_id, u.e AS ue, p.movie_id, p.part FROM fx_2 u CROSS JOIN parts p
+  WHERE p.part IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.k AND r.movie_id = p.movie_id)
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(part, 9) DESC, movie_id)
+                          AS INTEGER) AS rank FROM cand)
+SELECT r.user_id, r.rank, r.movie_id, mv.title, r.part + r.ue AS prediction
+FROM ranked r LEFT JOIN movies mv ON mv.movie_id = r.movie_id WHERE r.rank <= 5
+""")
+
+
+RECOMMEND_ALL_USERS = _recommend_all(RATED_CTE + ",\n" + _effects_cte("usable", (4.9, 4.9)),
+                                     "mu.mu + m.e", "")
+
+RECOMMEND_ALL_USERS_FULL_MODEL = _recommend_all(
+    _FULL_MODEL_CTE + r""",
+attrs AS (SELECT movie_id, genres, nullif(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS year FROM movies)""",
+    "mu.mu + m.e + y.e + g.e",
+    """LEFT JOIN attrs a ON a.movie_id = m.k
+       LEFT JOIN fx_3 y ON y.k IS NOT DISTINCT FROM a.year
+       LEFT JOIN fx_4 g ON g.k IS NOT DISTINCT FROM a.genres""")
+
+SERVE_REC_REQUESTS = ("WITH recs AS (" + RECOMMEND_ALL_USERS + """)
+SELECT q.request_id, q.requested_at, q.user_id, r.rank, r.movie_id, r.title, r.prediction
+FROM rec_requests q JOIN recs r ON r.user_id = q.user_id
+""")
+
+INGEST_RATING_LINES = ("WITH " + PARSED_LINES_CTE + """,
+firsts AS (
+  SELECT user_id, movie_id, rating, ts,
+         arg_min(source_file, (received_at, source_file, line_no)) AS source_file,
+         arg_min(line_no, (received_at, source_file, line_no)) AS line_no
+  FROM judged WHERE valid GROUP BY ALL
+),
+loads AS (
+  SELECT f.source_file, f.line_no FROM firsts f
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = f.user_id AND r.movie_id = f.movie_id
+                                             AND r.rating = f.rating AND r.ts = f.ts)
+)
+SELECT j.source_file, j.line_no,
+       CASE WHEN NOT j.valid THEN 'invalid' WHEN l.line_no IS NOT NULL THEN 'loaded' ELSE 'repeat' END AS status,
+       CASE WHEN j.valid THEN NULL ELSE 'invalid' END AS reason,
+       CASE WHEN j.valid THEN j.user_id END AS user_id, CASE WHEN j.valid THEN j.movie_id END AS movie_id,
+       CASE WHEN j.valid THEN j.rating END AS rating, CASE WHEN j.valid THEN j.ts END AS ts
+FROM judged j LEFT JOIN loads l ON l.source_file = j.source_file AND l.line_no = j.line_no
+""")
+
+INGEST_MOVIE_LINES = ("WITH scanned AS (" + SCAN_MOVIES + """),
+winners AS (SELECT movie_id, arg_max(title, line_no) AS title, arg_max(genres, line_no) AS genres
+            FROM scanned WHERE movie_id IS NOT NULL GROUP BY movie_id)
+SELECT coalesce(w.movie_id, m.movie_id) AS movie_id,
+       CASE WHEN w.movie_id IS NOT NULL THEN w.title ELSE m.title END AS title,
+       CASE WHEN w.movie_id IS NOT NULL THEN w.genres ELSE m.genres END AS genres,
+       CASE WHEN m.movie_id IS NULL THEN 'inserted'
+            WHEN w.movie_id IS NOT NULL AND (w.title IS DISTINCT FROM m.title OR w.genres IS DISTINCT FROM m.genres)
+            THEN 'updated' ELSE 'unchanged' END AS change
+FROM movies m FULL JOIN winners w ON w.movie_id = m.movie_id
+""")
+
+RATING_QUALITY_REPORT = r"""
+WITH exact AS (SELECT count(*) AS c FROM ratings GROUP BY user_id, movie_id, rating, ts),
+pairs AS (SELECT count(*) AS c FROM ratings GROUP BY user_id, movie_id)
+SELECT 'rows' AS "check", count(*) AS n FROM ratings
+UNION ALL SELECT 'null_rating', count(*) FILTER (WHERE rating IS NULL) FROM ratings
+UNION ALL SELECT 'null_ts', count(*) FILTER (WHERE ts IS NULL) FROM ratings
+UNION ALL SELECT 'off_scale', count(*) FILTER (WHERE rating IS NOT NULL AND NOT (rating BETWEEN 0.5 AND 5.0 AND floor(rating * 2) = rating * 2)) FROM ratings
+UNION ALL SELECT 'exact_repeat', coalesce(sum(c - 1), 0)::BIGINT FROM exact
+UNION ALL SELECT 'repeat_pair', coalesce(sum(c - 1), 0)::BIGINT FROM pairs
+UNION ALL SELECT 'orphan', count(*) FROM ratings r WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = r.movie_id)
+UNION ALL SELECT 'users', count(DISTINCT user_id) FROM ratings
+UNION ALL SELECT 'movies', count(DISTINCT movie_id) FROM ratings
+"""
+
+RESOLVE_REPEAT_RATINGS = """
+SELECT user_id, movie_id,
+       arg_max(rating, (ts IS NOT NULL, coalesce(ts, 0), rating)) AS rating,
+       arg_max(ts, (ts IS NOT NULL, coalesce(ts, 0), rating)) AS ts,
+       count(*) AS n_rows
+FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id
+"""
+
+ORPHAN_RATINGS = ("WITH scanned AS (" + SCAN_MOVIES + """)
+SELECT r.movie_id, count(*) AS n_rows, count(DISTINCT r.user_id) AS n_users, min(r.ts) AS first_ts,
+       max(r.ts) AS last_ts,
+       r.movie_id IN (SELECT movie_id FROM scanned WHERE movie_id IS NOT NULL) AS in_dump
+FROM ratings r WHERE r.movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY r.movie_id
+""")
+
+CATALOG_DUPLICATE_IDS = ("WITH scanned AS (" + SCAN_MOVIES + """)
+SELECT movie_id, count(*) AS n_lines, count(DISTINCT (title, genres)) AS n_versions,
+       min(line_no) AS first_line_no, max(line_no) AS last_line_no,
+       movie_id IN (SELECT movie_id FROM movies) AS in_catalog
+FROM scanned WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING count(*) >= 2
+""")

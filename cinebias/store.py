@@ -37,6 +37,7 @@ class Store:
         self.base = base.rstrip("/")
         self.root = root.rstrip("/")
         self._scratch = f"{self.root}/scratch/{uuid.uuid4().hex}"
+        self._scratch_seq = 0
 
     @classmethod
     def for_job(cls, spark: SparkSession, base: str, job: str) -> "Store":
@@ -94,8 +95,9 @@ class Store:
         return self.read(name)
 
     def scratch(self, name: str, frame: DataFrame) -> DataFrame:
-        """Materialise an intermediate result to cut its lineage."""
-        path = f"{self._scratch}/{name}"
+        """Materialise an intermediate result to cut its lineage (each call a new folder)."""
+        self._scratch_seq += 1
+        path = f"{self._scratch}/{self._scratch_seq:05d}-{name}"
         frame.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
