@@ -103,14 +103,21 @@ class EffectsModel:
     """``mu`` and one effect table per stage, in stage order."""
 
     mu: float
-    n: int
+    n: int | None
     stages: list[Stage]
     tables: list[DataFrame] = field(default_factory=list)
+    count_rows: Callable[[], int] | None = None
+
+    def rows_used(self) -> int:
+        """Number of rows the model was fitted on (counted on first use if unknown)."""
+        if self.n is None and self.count_rows is not None:
+            self.n = int(self.count_rows())
+        return self.n
 
     def effect_rows(self) -> DataFrame:
         """stage, kind, key (as text), n, effect; stage 0 is the global mean."""
         spark = SparkSession.getActiveSession()
-        head = spark.createDataFrame([(0, "mu", None, self.n, self.mu)],
+        head = spark.createDataFrame([(0, "mu", None, self.rows_used(), self.mu)],
                                      "stage INT, kind STRING, key STRING, n BIGINT, effect DOUBLE")
         out = head
         for i, (stage, table) in enumerate(zip(self.stages, self.tables), start=1):
@@ -143,7 +150,7 @@ class EffectsModel:
     def save(self, path: str, extra: dict | None = None) -> None:
         """Write mu, the penalties and one table per stage under ``path``."""
         spark = SparkSession.getActiveSession()
-        meta = {"mu": self.mu, "n": self.n,
+        meta = {"mu": self.mu, "n": self.rows_used(),
                 "stages": [[s.kind, s.penalty] for s in self.stages], **(extra or {})}
         for i, (stage, table) in enumerate(zip(self.stages, self.tables), start=1):
             table.write.mode("overwrite").parquet(f"{path}/stage{i}_{stage.kind}")
@@ -170,9 +177,9 @@ def fit(rows: DataFrame, stages: Sequence[Stage] | Sequence[tuple[str, float]],
     """Fit mu and the stages on rows with a rating, in stage order."""
     stages = [s if isinstance(s, Stage) else make_stages([s])[0] for s in stages]
     rows = rows.where(F.col("rating").isNotNull())
-    fitted_mu, n = global_mean(rows)
+    n = None
     if mu is None:
-        mu = fitted_mu
+        mu, n = global_mean(rows)
     if mu is None:
         raise ValueError("no rows with a rating to fit")
     needed = [s.column for s in stages]
@@ -191,7 +198,10 @@ def fit(rows: DataFrame, stages: Sequence[Stage] | Sequence[tuple[str, float]],
             # The user join is the one shuffle join of the fit; keep its output
             # so later stages read a narrow table instead of repeating it.
             resid = materialize(f"residual_{i}", resid)
-    return EffectsModel(float(mu), int(n), list(stages), tables)
+    model = EffectsModel(float(mu), n, list(stages), tables)
+    if n is None:
+        model.count_rows = lambda: rows.count()
+    return model
 
 
 def rmse(actual: Column, predicted: Column) -> Column:

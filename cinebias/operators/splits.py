@@ -203,7 +203,7 @@ def holdout_with_add_back(rated: DataFrame, fraction: float = 0.1, seed: int = 1
                           keys: Sequence[str] = RATING_KEYS,
                           materialize: Materialize = _keep) -> DataFrame:
     """Split usable rows into 'dev' and 'validation'; uncovered held-out rows return to dev."""
-    flagged = stratified_sample(rated, fraction, seed, keys, materialize=materialize)
+    flagged = materialize("flagged", stratified_sample(rated, fraction, seed, keys, materialize=materialize))
     return coverage_split(flagged, "dev", "validation", "dev")
 
 
@@ -211,7 +211,7 @@ def train_test_with_drop(dev: DataFrame, fraction: float = 0.2, seed: int = 1974
                          keys: Sequence[str] = RATING_KEYS,
                          materialize: Materialize = _keep) -> DataFrame:
     """Split dev into 'train' and 'test'; uncovered held-out rows become 'dropped'."""
-    flagged = stratified_sample(dev, fraction, seed, keys, materialize=materialize)
+    flagged = materialize("flagged", stratified_sample(dev, fraction, seed, keys, materialize=materialize))
     return coverage_split(flagged, "train", "test", "dropped")
 
 

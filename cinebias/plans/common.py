@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinebias.operators.effects import EffectsModel, fit, full_stages
 from cinebias.operators.enrich import build_rated, usable
 from cinebias.operators.splits import holdout_with_add_back, train_test_with_drop
-from cinebias.store import Store, fingerprint
+from cinebias.store import Store
 
 
 class Inputs:
@@ -43,9 +43,14 @@ class Inputs:
 
     # -------------------------------------------------------------- splits
     def data_version(self) -> str:
-        """Content digest of the ratings and the catalog this job reads."""
+        """Name of the ratings and catalog this job reads.
+
+        Delivered tables are immutable once delivered, so the version is the
+        source folder plus the batches and catalog versions committed on top
+        of it; nothing is scanned to compute it.
+        """
         if self._version is None:
-            self._version = f"{fingerprint(self.ratings())}-{fingerprint(self.movies())}"
+            self._version = self.store.version()
         return self._version
 
     def split_store(self) -> Store:

@@ -238,13 +238,18 @@ parsed AS (
     CASE WHEN regexp_full_match(trim(f[4], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[4], ' ') AS BIGINT) END AS ts
   FROM pieces
 ),
-judged AS (
-  SELECT *, n_fields = 4 AND user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
-            AND ts IS NOT NULL AND user_id > 0 AND movie_id > 0
-            AND rating BETWEEN 0.5 AND 5.0 AND floor(rating * 2) = rating * 2
-            AND ts >= 0 AND ts <= epoch(received_at) + 604800 AS valid
+reasons AS (
+  SELECT *, CASE
+    WHEN n_fields <> 4 THEN 'expected 4 fields'
+    WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR ts IS NULL THEN 'unparsable field'
+    WHEN user_id <= 0 THEN 'user_id not positive'
+    WHEN movie_id <= 0 THEN 'movie_id not positive'
+    WHEN NOT (rating BETWEEN 0.5 AND 5.0 AND floor(rating * 2) = rating * 2) THEN 'rating off the half-star scale'
+    WHEN ts < 0 OR ts > epoch(received_at) + 604800 THEN 'ts outside 0 .. arrival + 7 days'
+  END AS reason
   FROM parsed
-)
+),
+judged AS (SELECT *, reason IS NULL AS valid FROM reasons)
 """
 
 SCAN_RATINGS = ("WITH " + PARSED_LINES_CTE
@@ -419,7 +424,7 @@ loads AS (
 )
 SELECT j.source_file, j.line_no,
        CASE WHEN NOT j.valid THEN 'invalid' WHEN l.line_no IS NOT NULL THEN 'loaded' ELSE 'repeat' END AS status,
-       CASE WHEN j.valid THEN NULL ELSE 'invalid' END AS reason,
+       j.reason,
        CASE WHEN j.valid THEN j.user_id END AS user_id, CASE WHEN j.valid THEN j.movie_id END AS movie_id,
        CASE WHEN j.valid THEN j.rating END AS rating, CASE WHEN j.valid THEN j.ts END AS ts
 FROM judged j LEFT JOIN loads l ON l.source_file = j.source_file AND l.line_no = j.line_no

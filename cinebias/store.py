@@ -65,6 +65,11 @@ class Store:
             return self.spark.read.parquet(paths[-1])
         return self.source("movies")
 
+    def version(self) -> str:
+        """A name for the current ratings and catalog: source folder plus committed batches."""
+        parts = [os.path.abspath(self.base), *self._logged("ratings"), "|", *self._logged("catalog")]
+        return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
     # ----------------------------------------------------------- writing
     def path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
