@@ -53,11 +53,8 @@ def year_deviation(rated: DataFrame, mu: float | None = None) -> DataFrame:
     per_year = rows.groupBy("year").agg(F.count(F.lit(1)).alias("n"),
                                         F.avg("rating").alias("mean_rating"))
     if mu is None:
-        total = rows.agg(F.avg("rating").alias("mu"))
-        per_year = per_year.crossJoin(F.broadcast(total))
-        deviation = F.col("mean_rating") - F.col("mu")
-    else:
-        deviation = F.col("mean_rating") - F.lit(mu)
+        mu = rows.agg(F.avg("rating")).first()[0]
+    deviation = F.col("mean_rating") - F.lit(mu)
     return per_year.select("year", "n", "mean_rating", deviation.alias("deviation"))
 
 
@@ -81,8 +78,8 @@ def top_ranked(profile: DataFrame, k: int = 5) -> DataFrame:
 
 def bottom_ranked(profile: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest rank numbers of a ranked table, in rank order."""
-    last = profile.agg(F.max("rank").alias("_last"))
-    return (profile.crossJoin(F.broadcast(last))
+    last = F.max("rank").over(Window.partitionBy())
+    return (profile.withColumn("_last", last)
             .where(F.col("rank") > F.col("_last") - k).drop("_last").orderBy("rank"))
 
 
