@@ -26,6 +26,7 @@ def _rows(frame: DataFrame, section: str, item, value, text=None) -> DataFrame:
 
 
 def rating_study_report(spark: SparkSession, base: str) -> DataFrame:
+    """The whole study as one report table; each part is also written as its own table."""
     job = Inputs(spark, base, "rating_study_report")
     store = job.store
     train, test, dev, validation = job.train(), job.test(), job.dev(), job.validation()
