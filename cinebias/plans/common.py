@@ -11,6 +11,19 @@ from cinebias.operators.splits import holdout_with_add_back, train_test_with_dro
 from cinebias.store import Store
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than the cluster has cores.
+
+    A delivered file that cannot be split (one Parquet row group) is read by
+    a single task, and every pass over it would run on one core.  A large
+    input is read in many partitions already and is returned unchanged.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 class Inputs:
     """Lazily built inputs of one job over one source folder."""
 
@@ -23,7 +36,7 @@ class Inputs:
 
     # ---------------------------------------------------------------- data
     def ratings(self) -> DataFrame:
-        return self.store.ratings()
+        return spread(self.store.ratings())
 
     def movies(self) -> DataFrame:
         return self.store.movies()
