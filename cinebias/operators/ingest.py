@@ -61,9 +61,16 @@ def line_statuses(lines: DataFrame, ratings: DataFrame) -> DataFrame:
               .agg(F.min(F.struct("received_at", "source_file", "line_no")).alias("_f"))
               .select(*RATING_FIELDS, "_f.source_file", "_f.line_no"))
     probe = firsts.select(*RATING_FIELDS)
-    if probe.count() <= BROADCAST_PROBE_ROWS:
+    size = probe.agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if size["n"] <= BROADCAST_PROBE_ROWS:
         probe = F.broadcast(probe)
-    existing = ratings.select(*RATING_FIELDS).join(probe, RATING_FIELDS, "left_semi").distinct()
+    # A repeat has the same ts, so only history rows inside the delivery's ts
+    # range can match; the range filter reaches the Parquet scan, and since
+    # ratings arrive roughly in ts order it skips most row groups.
+    history = ratings.select(*RATING_FIELDS)
+    if size["n"]:
+        history = history.where(F.col("ts").between(size["lo"], size["hi"]))
+    existing = history.join(probe, RATING_FIELDS, "left_semi").distinct()
     loads = (firsts.join(existing, RATING_FIELDS, "left_anti")
              .select("source_file", "line_no", F.lit(True).alias("_load")))
     out = judged.join(loads, ["source_file", "line_no"], "left")
@@ -82,6 +89,11 @@ def ingest_rating_lines(store: Store, lines: DataFrame, batch_id: str | None = N
     if not store.has(journal):
         store.write(journal, line_statuses(lines, store.ratings()))
     statuses = store.read(journal)
+    quarantine = f"quarantine/{batch_id}"
+    if not store.has(quarantine):
+        invalid = statuses.where(F.col("status") == "invalid").select("source_file", "line_no", "reason")
+        store.write(quarantine, invalid.join(lines.select("source_file", "line_no", "line"),
+                                             ["source_file", "line_no"], "left"))
     if not store.has_batch("ratings", batch_id):
         loaded = statuses.where(F.col("status") == "loaded").select(*RATING_FIELDS)
         store.append_ratings(batch_id, loaded)
