@@ -78,12 +78,19 @@ def catalog_duplicate_ids(movie_lines: DataFrame, movies: DataFrame) -> DataFram
                     F.coalesce("_c", F.lit(False)).alias("in_catalog")))
 
 
-def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimates of distinct users, movies and (user, movie) pairs."""
+def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.0075) -> DataFrame:
+    """HyperLogLog estimates of distinct users, movies and (user, movie) pairs.
+
+    The relative standard error ``rsd`` of 0.75% puts a 2% error at more
+    than three standard errors.  A pair is counted through one 64-bit hash
+    of both ids (collisions are negligible at any realistic count), which is
+    cheaper to sketch than the pair itself.  The sketches merge map-side, so
+    only one small buffer per task is shuffled.
+    """
     est = ratings.agg(
         F.approx_count_distinct("user_id", rsd).alias("users"),
         F.approx_count_distinct("movie_id", rsd).alias("movies"),
-        F.approx_count_distinct(F.struct("user_id", "movie_id"), rsd).alias("pairs"))
+        F.approx_count_distinct(F.xxhash64("user_id", "movie_id"), rsd).alias("pairs"))
     entries = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("bigint").alias("estimate"))
                for name in ("users", "movies", "pairs")]
     return est.select(F.explode(F.array(*entries)).alias("e")).select("e.*")

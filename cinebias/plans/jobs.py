@@ -305,7 +305,7 @@ def recommend_for_user_as_written(spark: SparkSession, base: str,
 
 def _all_users(job: Inputs, model: fx.EffectsModel) -> DataFrame:
     return recommend.recommend_all(recommend.movie_parts(model, job.movies()),
-                                   recommend.user_effects(model), job.ratings(), job.movies(),
+                                   recommend.user_effects(model), job.store.ratings(), job.movies(),
                                    materialize=job.scratch)
 
 

@@ -29,7 +29,7 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     name = f"recommendations/{job.data_version()}"
     if not store.has(name):
         recs = recommend.recommend_all(recommend.movie_parts(model, job.movies()),
-                                       recommend.user_effects(model), job.ratings(), job.movies(),
+                                       recommend.user_effects(model), job.store.ratings(), job.movies(),
                                        materialize=job.scratch)
         store.write(name, recs)
     return model.effect_rows()
