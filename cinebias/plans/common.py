@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinebias.operators.effects import EffectsModel, fit, full_stages
+from cinebias.operators.effects import FULL_PENALTIES, EffectsModel, fit, full_stages
 from cinebias.operators.enrich import build_rated, usable
 from cinebias.operators.splits import holdout_with_add_back, train_test_with_drop
 from cinebias.store import Store
@@ -106,7 +106,6 @@ class Inputs:
 
     def full_model(self, penalties=None) -> EffectsModel:
         """The full model fitted on all usable enriched ratings, saved once per data version."""
-        from cinebias.operators.effects import FULL_PENALTIES
         penalties = tuple(penalties or FULL_PENALTIES)
         tag = "-".join(str(p) for p in penalties)
         path = f"{self.split_store().root}/models/full-{tag}"
