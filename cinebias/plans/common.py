@@ -18,8 +18,13 @@ def spread(frame: DataFrame) -> DataFrame:
     a single task, and every pass over it would run on one core.  A large
     input is read in many partitions already and is returned unchanged.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
+    try:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        partitions = frame.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD (Spark Connect) keep the read as it is.
+        return frame
+    if partitions < cores:
         return frame.repartition(cores)
     return frame
 
