@@ -33,11 +33,14 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     movie_stats = (per_movie.join(movies.select("movie_id", F.lit(True).alias("_in")), "movie_id", "left")
                    .agg(F.count(F.lit(1)).alias("movies"),
                         F.sum(F.when(F.col("_in").isNull(), F.col("c")).otherwise(0)).alias("orphan")))
-    values = {}
+    report = None
     for frame in (basic, exact, pair_stats, users, movie_stats):
-        values.update(frame.first().asDict())
-    rows = [(name, int(values.get(name) or 0)) for name in QUALITY_CHECKS]
-    return ratings.sparkSession.createDataFrame(rows, "check STRING, n BIGINT")
+        entries = F.array(*[F.struct(F.lit(name).alias("check"),
+                                     F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("n"))
+                            for name in frame.columns])
+        part = frame.select(F.inline(entries))
+        report = part if report is None else report.unionByName(part)
+    return report
 
 
 def resolve_repeat_ratings(ratings: DataFrame) -> DataFrame:
