@@ -107,16 +107,16 @@ def recommend_for_user(model: EffectsModel, history: DataFrame, movies: DataFram
 def recommend_all(parts: DataFrame, users: DataFrame, history: DataFrame, movies: DataFrame,
                   k: int = 5, depth: int = FIRST_DEPTH, materialize: Materialize = _keep) -> DataFrame:
     """Top ``k`` unseen movies for every user in ``users`` (user_id, effect)."""
-    n_movies = parts.count()
     seen_pairs = history.select("user_id", "movie_id")
     pending = users.select("user_id", "effect")
     answers = []
     level = 0
     while True:
-        limit = min(depth, n_movies)
-        top = parts.orderBy(*movie_order()).limit(limit)
+        top = parts.orderBy(*movie_order()).limit(depth)
         top = top.withColumn("pos", F.row_number().over(Window.orderBy(*movie_order())))
         top = materialize(f"rec_top_{level}", top)
+        # Fewer rows than asked for means the whole movie order is in hand.
+        limit = top.count()
         top_side = F.broadcast(top) if limit <= BROADCAST_ROWS else top
         seen = seen_pairs if level == 0 else seen_pairs.join(pending.select("user_id"), "user_id",
                                                               "left_semi")
@@ -124,7 +124,7 @@ def recommend_all(parts: DataFrame, users: DataFrame, history: DataFrame, movies
                     .groupBy("user_id").agg(F.array_sort(F.collect_set("pos")).alias("seen")))
         cand = (pending.join(seen_pos, "user_id", "left")
                 .withColumn("seen", F.coalesce("seen", F.array().cast("array<int>"))))
-        complete = limit >= n_movies
+        complete = limit < depth
         n_seen = F.size("seen")
         resolved = F.lit(True) if complete else (F.lit(limit) - n_seen >= k)
         free = F.slice(F.array_except(F.sequence(F.lit(1), F.least(F.lit(limit), n_seen + k)),
