@@ -9,4 +9,4 @@ recommends unseen movies, all as DataFrame jobs.
 
 __all__ = ["__version__"]
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

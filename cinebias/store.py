@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinebias import __version__
 from cinebias.session import shared_dir
 from cinebias.sources.tables import read_source
 
@@ -41,9 +42,13 @@ class Store:
 
     @classmethod
     def for_job(cls, spark: SparkSession, base: str, job: str) -> "Store":
-        """A store for one job over one source folder, under the shared folder."""
+        """A store for one job over one source folder, under the shared folder.
+
+        The library version is part of the path, so a new version never
+        reads tables, journals or models written by an older one.
+        """
         digest = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
-        return cls(spark, base, f"{shared_dir(spark)}/cinebias/{digest}/{job}")
+        return cls(spark, base, f"{shared_dir(spark)}/cinebias/v{__version__}/{digest}/{job}")
 
     # ----------------------------------------------------------- sources
     def source(self, name: str) -> DataFrame:
