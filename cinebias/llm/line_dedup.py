@@ -51,7 +51,8 @@ def _cleaned(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     else:
         holders = (lines.select("key", "doc_id").distinct().groupBy("key")
                    .agg(F.min("doc_id").alias("keeper"), F.count("doc_id").alias("n")).where(F.col("n") >= min_docs))
-    drops = (lines.join(holders.select("key", "keeper"), "key").where("doc_id > keeper")
+    # Written first, so that the join shuffles both sides itself and can split a line that very many documents hold.
+    drops = (lines.join(written(holders.select("key", "keeper"), "holders"), "key").where("doc_id > keeper")
              .groupBy("doc_id", "mark").agg(F.collect_set("pos").alias("dropped"))
              .select(F.col("doc_id").alias("id"), F.col("mark").alias("of"), "dropped"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), text.alias("text"), mark.alias("mark"))
