@@ -128,7 +128,7 @@ def _meet(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["slot", "group", "names", "counts", "n", "types"]).astype({"group": "Int64"})
 
 
-def score(docs: DataFrame, held_out, prior: float = 50.0, docs_per_group: int = 1000, docs_per_slot: int = 2000) -> DataFrame:
+def score(docs: DataFrame, held_out, prior: float = 1000.0, docs_per_group: int = 1000, docs_per_slot: int = 2000) -> DataFrame:
     """Score whole texts with a model learnt from all rows that aren't ``held_out``.
 
     Needs doc_id and text. Returns doc_id, held_out, n_tokens (words and one end),

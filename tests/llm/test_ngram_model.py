@@ -31,7 +31,7 @@ def test_same_as_plain_counting(spark):
     rows = [(i * 3, " ".join(rng.choices(vocabulary[:20 + i % 41], k=rng.randrange(60)))) for i in range(150)]
     rows += [(9001, "never seen WORDS here"), (9002, None), (9003, ""), (9004, " \n"), (9006, "word1 " * 30000), (None, "word2 été"), (3, rows[1][1])]
     docs = spark.createDataFrame([(d, t, "x", 1) for d, t in rows], SCHEMA).repartition(5)
-    got = sorted((tuple(r) for r in score(docs, F.col("doc_id") % 5 == 1, docs_per_group=20, docs_per_slot=30).drop("held_out").collect()), key=str)
+    got = sorted((tuple(r) for r in score(docs, F.col("doc_id") % 5 == 1, prior=50.0, docs_per_group=20, docs_per_slot=30).drop("held_out").collect()), key=str)
     assert len(got) == len(rows)
     for a, b in zip(got, brute(rows)):
         assert a[:4] == b[:4] and isclose(a[4], b[4], rel_tol=1e-9) and isclose(a[5], b[5], rel_tol=1e-9), (a, b)
