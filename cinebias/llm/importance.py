@@ -94,11 +94,10 @@ def fit(docs: DataFrame, chosen: DataFrame, doubt: float = 10.0) -> ImportanceMo
     counts = (marked.select(F.coalesce("counted", F.lit(False)).alias("counted"), "text")
               .mapInArrow(_tally, "bucket LONG, wanted LONG, raw LONG")
               .groupBy("bucket").agg(F.sum("wanted").alias("wanted"), F.sum("raw").alias("raw")))
-    table = counts.toPandas()  # at most 2**BUCKET_BITS rows
-    good, raw = table["wanted"].to_numpy(float), table["raw"].to_numpy(float)
+    bucket, good, raw = (column.to_numpy() for column in counts.toArrow().columns)  # at most 2**BUCKET_BITS rows
     ratios = np.zeros(1 << BUCKET_BITS, np.float32)
     if good.sum():
-        ratios[table["bucket"]] = np.log((good + doubt) / (raw * (good.sum() / raw.sum()) + doubt))
+        ratios[bucket] = np.log((good + doubt) / (raw * (good.sum() / raw.sum()) + doubt))
     others = marked.where("not counted").select(ImportanceModel(ratios, 0.0).weight(F.col("text"), 0, 1).alias("sum"),
                                                 ImportanceModel(np.ones_like(ratios), 0.0).weight(F.col("text"), 0, 1).alias("n"))
     total, n = others.agg(F.sum("sum"), F.sum("n")).first()
