@@ -59,13 +59,15 @@ def _counted(tokens, pairs, trained, slots) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(names: np.ndarray) -> bytes:
-    return np.ascontiguousarray(names.astype("<u8")[:, None].view(np.uint8)[:, :6]).tobytes()
+    """Sorted n-grams of one slot as the steps between them, byte by byte, so that the shuffle can compress the high bytes."""
+    steps = np.diff(names & _LOW, prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
 
 
 def _unpack(packed: bytes, slot: int) -> np.ndarray:
-    out = np.zeros((len(packed) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    return out.view("<u8").ravel() | np.uint64(slot << 48)
+    steps = np.zeros((len(packed) // 6, 8), np.uint8)
+    steps[:, :6] = np.frombuffer(packed, np.uint8).reshape(6, -1).T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64) | np.uint64(slot << 48)
 
 
 class Automaton:
