@@ -109,10 +109,33 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["group", "names"])
 
 
+def _column(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+
+
 def _known(replies: pd.DataFrame) -> np.ndarray:
     return np.sort(np.concatenate([_unpack(x) for x in replies["names"]])) if len(replies) else np.empty(0, np.uint64)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each group as one compressed message."""
+    for batch in batches:
+        group, docs = batch.column(0).to_numpy(), batch.select(["doc_id", "text"])
+        found = np.unique(group)
+        parts = []
+        for g in found:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(docs.take(pa.array(np.flatnonzero(group == g))))
+            parts.append(sink.getvalue().to_pybytes())
+        yield pa.record_batch([pa.array(found), pa.array(parts, pa.binary())], ["group", "docs"])
+
+
+def _opened(messages: pa.Table) -> pa.Table:
+    tables = [pa.ipc.open_stream(x.as_py()).read_all() for x in messages["docs"]]
+    return pa.concat_tables(tables) if tables else pa.table({"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string())})
+
+
 def remove_repeated(docs: DataFrame, length: int = 400, docs_per_group: int = 500, docs_per_slot: int = 1000) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts elsewhere.
 
@@ -138,22 +161,21 @@ def remove_repeated(docs: DataFrame, length: int = 400, docs_per_group: int = 50
                 blocks = (Names(data, offsets) for _, data, offsets in text_blocks(own))
                 yield _messages(int(g), [names.at(names.sampled(short), short) for names in blocks], slots)
 
-    def candidates(texts: pa.Table, replies: pa.Table) -> pa.Table:
+    def candidates(messages: pa.Table, replies: pa.Table) -> pa.Table:
         known, found = _known(replies.to_pandas()), []
-        for _, data, offsets in text_blocks(texts["text"].combine_chunks() if len(texts) else pa.array([], pa.string())):
+        for _, data, offsets in text_blocks(_column(_opened(messages)["text"])):
             names = Names(data, offsets)
             at = names.sampled(short)
-            at = at[_among(names.at(at, short), known)]
-            near = np.zeros(names.n + 1, np.int64)  # the PERIOD positions up to each repeated sample
-            np.add.at(near, np.maximum(at - PERIOD + 1, 0), 1)
-            np.add.at(near, at + 1, -1)
+            before = np.zeros(names.n + 1, np.int64)  # repeated samples before each position
+            before[at[_among(names.at(at, short), known)] + 1] = 1
+            before = np.cumsum(before)
             starts = names.starts(length)
-            found.append(names.at(starts[np.cumsum(near)[starts] > 0], length))
-        return pa.Table.from_batches([_messages(texts["group"][0].as_py() if len(texts) else 0, found, slots)])
+            found.append(names.at(starts[before[starts + PERIOD] > before[starts]], length))
+        return pa.Table.from_batches([_messages(messages["group"][0].as_py() if len(messages) else 0, found, slots)])
 
-    def cut(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        known, rows = _known(replies.to_pandas()), []
-        for _, data, offsets in text_blocks(texts["text"].combine_chunks() if len(texts) else pa.array([], pa.string())):
+    def cut(messages: pa.Table, replies: pa.Table) -> pa.Table:
+        texts, known, rows = _opened(messages), _known(replies.to_pandas()), []
+        for _, data, offsets in text_blocks(_column(texts["text"])):
             names = Names(data, offsets)
             starts = names.starts(length)
             starts = starts[_among(names.at(starts, length), known)] if len(known) else starts[:0]
@@ -166,11 +188,10 @@ def remove_repeated(docs: DataFrame, length: int = 400, docs_per_group: int = 50
                 rows.append((int(b - a), int(part.sum()), int((part[1:] & ~part[:-1]).sum() + part[:1].sum()), data[a:b][~part].tobytes()))
         columns = list(zip(*rows)) or [[]] * 4
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        ids = texts["doc_id"].combine_chunks() if len(texts) else pa.array([], pa.int64())
-        return pa.table([ids, *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        return pa.table([_column(texts["doc_id"]), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     meet = lambda sent, name: written(sent.groupBy("slot").applyInPandas(_shared, "group LONG, names BINARY"), name)
-    together = lambda replies: grouped.groupBy("group").cogroup(replies.groupBy("group"))
+    together = lambda replies: grouped.mapInArrow(_packed, "group LONG, docs BINARY").groupBy("group").cogroup(replies.groupBy("group"))
     first = meet(grouped.select("group", "text").mapInArrow(samples, _MESSAGE), "samples")
     second = meet(together(first).applyInArrow(candidates, _MESSAGE), "prefixes")
     return together(second).applyInArrow(cut, "doc_id LONG, n_bytes LONG, n_removed LONG, n_spans LONG, kept BINARY")
