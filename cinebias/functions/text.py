@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # A decimal integer with an optional sign, and a decimal number with an
 # optional sign and fraction.  Anything else ('NaN', '1e3', '3,5', '') is not
 # a number here, even where a cast would accept it.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # The release year: four digits that fill a pair of parentheses on their own.
 YEAR_PATTERN = r"\(([0-9]{4})\)"
@@ -26,7 +26,7 @@ CATALOG_SEPARATOR = "::"
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def parse_long(text: Column) -> Column:
@@ -51,6 +51,11 @@ def split_fixed(text: Column, separator: str, n: int, i: int) -> Column:
     return F.coalesce(F.get(F.split(text, separator, n), i), F.lit(""))
 
 
+def utc_day(seconds: Column) -> Column:
+    """The UTC date of epoch seconds, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def is_half_star(rating: Column) -> Column:
     """True for 0.5, 1.0, ..., 5.0: the rating scale."""
     return (rating >= 0.5) & (rating <= 5.0) & (F.floor(rating * 2) == rating * 2)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinebias.functions.text import utc_day
+
 
 def daily_error(scored: DataFrame, time_col: str = "received_at") -> DataFrame:
     """Per UTC day of ``time_col`` and overall (day NULL): n_lines, n_scored and rmse.
@@ -13,7 +15,7 @@ def daily_error(scored: DataFrame, time_col: str = "received_at") -> DataFrame:
     but never enter the rmse, which is NULL when nothing was scored.
     """
     err = F.pow(F.col("rating") - F.col("prediction"), 2)
-    return (scored.withColumn("day", F.to_date(time_col)).rollup("day")
+    return (scored.withColumn("day", utc_day(F.unix_seconds(time_col))).rollup("day")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.count("prediction").alias("n_scored"),
                  F.sqrt(F.avg(err)).alias("rmse")))
 
@@ -21,7 +23,7 @@ def daily_error(scored: DataFrame, time_col: str = "received_at") -> DataFrame:
 def error_sums(scored: DataFrame, time_col: str = "received_at") -> DataFrame:
     """Per UTC day: line count, scored count and sum of squared errors, for running totals."""
     err = F.pow(F.col("rating") - F.col("prediction"), 2)
-    return (scored.withColumn("day", F.to_date(time_col)).groupBy("day")
+    return (scored.withColumn("day", utc_day(F.unix_seconds(time_col))).groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.count("prediction").alias("n_scored"),
                  F.sum(err).alias("sse")))
 

@@ -167,12 +167,16 @@ def expand_copies(distinct: DataFrame, copies: str, first_k: str) -> DataFrame:
 def approx_sample(rows: DataFrame, fraction: float, seed: int, label: str = "rating") -> DataFrame:
     """Rows with a non-null label, each sampled independently with probability ``fraction``.
 
-    One pass with no quantiles and no counts; the count per stratum is only
-    close to ``fraction * n``.  Spark seeds the generator per partition, so a
-    rerun over the same input files draws the same rows.
+    The count per stratum is only close to ``fraction * n``. Equal rows are
+    counted first and told apart by a copy number, and a hash of seed, row and
+    copy number decides. So the sample depends neither on how the rows are
+    partitioned nor on how often the result is computed.
     """
     rows = rows.where(F.col(label).isNotNull())
-    return rows.withColumn("sampled", F.rand(seed) < F.lit(fraction))
+    distinct = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_m"))
+                .withColumns({"_h": row_digest(seed, rows.columns), "_none": F.lit(0)}))
+    drawn = F.pmod(F.xxhash64("_h", "_chunk", "_j"), F.lit(1 << 52)) < F.lit(int(fraction * (1 << 52)))
+    return expand_copies(distinct, "_m", "_none").withColumn("sampled", drawn).select(*rows.columns, "sampled")
 
 
 def coverage_split(flagged: DataFrame, keep_label: str, held_label: str,

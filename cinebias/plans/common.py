@@ -6,29 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinebias.operators.effects import FULL_PENALTIES, EffectsModel, fit, full_stages
-from cinebias.operators.enrich import build_rated, usable
+from cinebias.operators.enrich import build_rated, catalog_attributes, usable
 from cinebias.operators.splits import holdout_with_add_back, train_test_with_drop
 from cinebias.store import Store
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread a table read in fewer partitions than the cluster has cores.
-
-    A delivered file that cannot be split (one Parquet row group) is read by
-    a single task, and every pass over it would run on one core.  A large
-    input is read in many partitions already and is returned unchanged.
-    """
-    try:
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        partitions = frame.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD (Spark Connect) keep the read as it is.
-        return frame
-    if partitions < cores:
-        return frame.repartition(cores)
-    return frame
-
-
 class Inputs:
     """Lazily built inputs of one job over one source folder."""
 
@@ -41,7 +23,7 @@ class Inputs:
 
     # ---------------------------------------------------------------- data
     def ratings(self) -> DataFrame:
-        return spread(self.store.ratings())
+        return self.store.ratings()
 
     def movies(self) -> DataFrame:
         return self.store.movies()
@@ -50,6 +32,10 @@ class Inputs:
         """Every rating with title, genres and year."""
         return build_rated(self.ratings(), self.movies())
 
+    def with_titles(self, split: DataFrame) -> DataFrame:
+        """Rows of a finished split with title, genres and year."""
+        return split.join(catalog_attributes(self.movies()), "movie_id", "left")
+
     def usable_rated(self) -> DataFrame:
         return usable(self.rated())
 
@@ -63,9 +49,8 @@ class Inputs:
     def data_version(self) -> str:
         """Name of the ratings and catalog this job reads.
 
-        Delivered tables are immutable once delivered, so the version is the
-        source folder plus the batches and catalog versions committed on top
-        of it; nothing is scanned to compute it.
+        It covers the delivered files' names, sizes and times and the batches
+        and catalog versions committed on top; no rows are read for it.
         """
         if self._version is None:
             self._version = self.store.version()
@@ -81,8 +66,8 @@ class Inputs:
         """dev and validation rows, written once as a table partitioned by split."""
         store = self.split_store()
         if not store.has("holdout"):
-            split = holdout_with_add_back(self.usable_rated(), materialize=store.scratch)
-            split.write.mode("overwrite").partitionBy("split").parquet(store.path("holdout"))
+            split = holdout_with_add_back(self.usable_ratings(), materialize=store.scratch)
+            self.with_titles(split).write.mode("overwrite").partitionBy("split").parquet(store.path("holdout"))
         return store.read("holdout")
 
     def dev(self) -> DataFrame:

@@ -9,6 +9,8 @@ written rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,8 @@ def train_test_with_drop(spark: SparkSession, base: str) -> DataFrame:
 def approx_holdout_split(spark: SparkSession, base: str) -> DataFrame:
     """A one-pass 10% hold-out with independent per-row sampling and exact add-back."""
     job = Inputs(spark, base, "approx_holdout_split")
-    split = splits.approx_holdout(job.usable_rated(), 0.1, 1)
-    split.write.mode("overwrite").partitionBy("split").parquet(job.store.path("holdout"))
+    split = splits.approx_holdout(job.usable_ratings(), 0.1, 1)
+    job.with_titles(split).write.mode("overwrite").partitionBy("split").parquet(job.store.path("holdout"))
     return job.store.read("holdout").select(*SPLIT_COLUMNS)
 
 
@@ -119,10 +121,13 @@ def model_genre_effects(spark: SparkSession, base: str) -> DataFrame:
     return _effects_job(spark, base, "model_genre_effects", fx.PRESETS[6][1])
 
 
-def fit_full_model(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the full model on all usable ratings and save it as a model version."""
+def fit_full_model(spark: SparkSession, base: str, penalties: Sequence[float] | None = None) -> DataFrame:
+    """Fit the full model on all usable ratings and save it as a model version.
+
+    ``penalties`` are those of the movie, user, year and genre effects; by default the tuned ones.
+    """
     job = Inputs(spark, base, "fit_full_model")
-    return job.full_model().effect_rows()
+    return job.full_model(penalties).effect_rows()
 
 
 # ----------------------------------------------------------------- exploration
@@ -140,9 +145,9 @@ def item_effect_summary(spark: SparkSession, base: str) -> DataFrame:
     return explore.effect_summary(_item_effects(Inputs(spark, base, "item_effect_summary")))
 
 
-def year_deviation(spark: SparkSession, base: str) -> DataFrame:
-    """Each release year's mean rating and its deviation from the overall mean."""
-    return explore.year_deviation(Inputs(spark, base, "year_deviation").usable_rated())
+def year_deviation(spark: SparkSession, base: str, mu: float | None = None) -> DataFrame:
+    """Each release year's mean rating and its deviation from ``mu``, by default the overall mean."""
+    return explore.year_deviation(Inputs(spark, base, "year_deviation").usable_rated(), mu)
 
 
 def genre_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -27,7 +28,12 @@ from pyspark.sql import functions as F
 
 from cinebias import __version__
 from cinebias.session import shared_dir
-from cinebias.sources.tables import read_source
+from cinebias.sources.tables import read_source, table_path
+
+
+def location(path: str) -> str:
+    """One name for a folder: absolute if it is local, unchanged if it is an address with a scheme."""
+    return path.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
 
 
 class Store:
@@ -47,7 +53,7 @@ class Store:
         The library version is part of the path, so a new version never
         reads tables, journals or models written by an older one.
         """
-        digest = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+        digest = hashlib.sha1(location(base).encode()).hexdigest()[:12]
         return cls(spark, base, f"{shared_dir(spark)}/cinebias/v{__version__}/{digest}/{job}")
 
     # ----------------------------------------------------------- sources
@@ -71,10 +77,21 @@ class Store:
         return self.source("movies")
 
     def version(self) -> str:
-        """A name for the current ratings and catalog: source folder plus committed batches."""
-        parts = [os.path.abspath(self.base), *self._logged("ratings"), "|", *self._logged("catalog")]
+        """A name for the current ratings and catalog: delivered files plus committed batches.
+
+        Files count with name, size and modification time, so tables replaced
+        under the same path get a new version.
+        """
+        parts = [location(self.base), *self._files("ratings"), *self._files("movies"),
+                 *self._logged("ratings"), "|", *self._logged("catalog")]
         return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
+    def _files(self, name: str) -> list[str]:
+        """Name, size and modification time of each file of a delivered table."""
+        files = (self.spark.read.format("binaryFile").load(table_path(self.base, name))
+                 .select("path", "length", F.unix_micros("modificationTime").alias("changed")))
+        return [f"{r['path'].rsplit('/', 1)[-1]} {r['length']} {r['changed']}" for r in files.orderBy("path").toLocalIterator()]
+
     # ----------------------------------------------------------- writing
     def path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"

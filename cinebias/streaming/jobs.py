@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinebias.functions.text import utc_day
 from cinebias.operators import ingest, monitor
 from cinebias.operators.effects import EffectsModel
 from cinebias.operators.enrich import catalog_attributes
@@ -115,7 +116,7 @@ def stream_daily_rating_counts(store: Store, landing: str) -> DataFrame:
     history = store.ratings().select(*RATING_FIELDS)
     valid = ingest.valid_lines(read_landing(spark, landing, "rating_lines")).select(*RATING_FIELDS)
     new = valid.join(history, RATING_FIELDS, "left_anti").dropDuplicates(RATING_FIELDS)
-    days = (new.withColumn("day", F.to_date(F.timestamp_seconds("ts"))).groupBy("day")
+    days = (new.withColumn("day", utc_day(F.col("ts"))).groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_s")))
     out = store.path("daily_rating_counts")
 

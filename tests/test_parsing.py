@@ -2,7 +2,9 @@
 
 import datetime
 
-from cinebias.functions.text import extract_year
+from pyspark.sql import functions as F
+
+from cinebias.functions.text import extract_year, parse_long, strip_cr, utc_day
 from cinebias.sources.lines import scan_movie_lines, scan_rating_lines
 
 RECEIVED = datetime.datetime(2019, 1, 2)
@@ -40,3 +42,9 @@ def test_year_rule(spark):
     frame = spark.createDataFrame([(t,) for t in titles], "title STRING")
     got = [r[0] for r in frame.select(extract_year(frame["title"])).collect()]
     assert got == ["1984", "1990", "1968", None, "0999", None, None]
+
+
+def test_one_carriage_return_and_utc_days(spark):
+    frame = spark.createDataFrame([("12\r\r", 1546300799)], "line STRING, ts LONG")
+    row = frame.select(strip_cr(F.col("line")).alias("line"), parse_long(strip_cr(F.col("line"))).alias("n"), utc_day(F.col("ts")).cast("string").alias("day")).first()
+    assert (row.line, row.n, row.day) == ("12\r", None, "2018-12-31")

@@ -80,12 +80,24 @@ def test_holdout_laws(spark, sf_small):
     assert test.join(train.select("movie_id").distinct(), "movie_id", "left_anti").count() == 0
 
 
-def test_approx_holdout_is_close(spark, sf_small):
-    job = Inputs(spark, sf_small, "approx-split")
-    rows = job.usable_rated()
-    flagged = splits.approx_sample(rows, 0.1, 1)
-    n = flagged.count()
-    k = flagged.where("sampled").count()
+def test_approx_holdout(spark, data_dir):
+    rows = Inputs(spark, f"{data_dir}/sf0.01", "approx-split").usable_ratings()
+    n, k = (splits.approx_sample(rows, 0.1, 1).agg(F.count("*"), F.sum(F.col("sampled").cast("int"))).first())
     assert abs(k - 0.1 * n) <= 5 * math.sqrt(0.09 * n) + 1
-    split = splits.approx_holdout(rows)
+    split = splits.approx_holdout(rows).cache()
+    dev, validation = (split.where(F.col("split") == name) for name in ("dev", "validation"))
     assert split.count() == n
+    for key in ("user_id", "movie_id"):
+        assert validation.join(dev.select(key), key, "left_anti").count() == 0
+    again = splits.approx_holdout(rows.repartition(7, "ts"))
+    assert again.exceptAll(split).count() == 0
+
+
+def test_replaced_ratings_get_a_new_split(spark, sf_small, tmp_path):
+    for name in ("ratings", "movies"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = Inputs(spark, str(tmp_path), "replaced").holdout().count()
+    fewer = spark.read.parquet(f"{sf_small}/ratings.parquet").where("rating is not null").limit(500)
+    fewer.write.mode("overwrite").parquet(f"{tmp_path}/ratings.parquet")
+    spark.catalog.refreshByPath(str(tmp_path))
+    assert before > 500 and Inputs(spark, str(tmp_path), "replaced").holdout().count() == 500
