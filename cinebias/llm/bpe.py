@@ -58,7 +58,7 @@ class _Encoded(dict):
 class BytePairs:
     """One byte-level BPE vocabulary, read from a ``tokenizers`` JSON file."""
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters, vocab = _byte_letters(), spec["model"]["vocab"]
@@ -93,6 +93,12 @@ class BytePairs:
         self.offsets = np.concatenate([[0], np.cumsum(lengths)])
         self.bytes = np.frombuffer(b"".join(table.get(i, b"") for i in range(max(table) + 1)), np.uint8)
 
+    def forget(self) -> None:
+        """Free what texts have added to memory; Python workers outlive their tasks."""
+        self.pieces.clear()
+        self.words.clear()
+        self.possible.clear()
+
     def _spine(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens at one end (0: left, 1: right) of a token's merge tree, each with the rank of the merge that takes it up."""
         spine, used = [(token, NEVER)], NEVER
@@ -220,6 +226,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 yield pa.record_batch([part.column(0), pa.array([bpe.encode(t or "") for t in part.column(1).to_pylist()], pa.binary())], ["doc_id", "ids"])
+        bpe.forget()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id LONG, ids BINARY")
 
