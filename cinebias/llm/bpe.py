@@ -210,13 +210,15 @@ def _path(tokenizer: str | None) -> str:
     return tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str | None = None, decoded: bool = False) -> DataFrame:
     """doc_id and ``ids``: the token ids of the whole text, packed as little-endian 32-bit integers.
 
     ``tokenizer`` is a JSON file of a byte-level BPE that every executor can
     read; by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR. A null or
     empty text has no ids. Repeated rows are each returned, a null doc_id stays
-    null, and further columns are ignored.
+    null, and further columns are ignored. With ``decoded``, the column ``text``
+    holds what the ids decode to, from the same Python worker: a second one per
+    task, as :func:`decode` on top would start, needs as much memory again.
     """
     path = _path(tokenizer)
 
@@ -225,10 +227,14 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                yield pa.record_batch([part.column(0), pa.array([bpe.encode(t or "") for t in part.column(1).to_pylist()], pa.binary())], ["doc_id", "ids"])
+                ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["text"] = pa.array([bpe.decode(i) if i else "" for i in ids], pa.string())
+                yield pa.record_batch(columns)
         bpe.forget()
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id LONG, ids BINARY")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id LONG, ids BINARY" + ", text STRING" * decoded)
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -248,6 +254,6 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of the ids and the decoded text of every document."""
-    both = decode(encode(spark.read.parquet(f"{sf_dir}/documents.parquet")))
+    both = encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), decoded=True)
     return both.select("doc_id", F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

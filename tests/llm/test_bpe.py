@@ -46,4 +46,6 @@ def test_tables(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)] + [(None, "a", 1), (99, None, None), (1, TEXTS[1], 1)], "doc_id LONG, text STRING, ids INT")
     got = sorted(((r.doc_id, r.text) for r in decode(encode(docs, FILE), FILE).collect()), key=str)
     assert got == sorted([*enumerate(TEXTS), (None, "a"), (99, ""), (1, TEXTS[1])], key=str)
+    at_once = sorted(((r.doc_id, r.text) for r in encode(docs, FILE, decoded=True).collect()), key=str)
+    assert at_once == got
     assert encode(docs.limit(0), FILE).count() == 0
