@@ -134,7 +134,7 @@ def _select(docs: DataFrame, wanted: DataFrame, keep_wanted: float, max_examples
     model = fit(docs, chosen)
     weighed = written(docs.select("doc_id", model.weight(F.col("text")).alias("weight")).withColumn("key", _noisy(F.col("weight"), seed)), "weights")
     others = weighed.join(F.broadcast(chosen.where("not counted")), F.col("doc_id") == F.col("example"))
-    usual = others.agg(F.percentile_approx("weight", 1 - keep_wanted, 10_000)).first()[0]
+    usual = others.agg(F.percentile("weight", 1 - keep_wanted)).first()[0]
     if usual is None:  # nothing to compare with: all documents stay
         return model, weighed, float("-inf")
     k = weighed.where(F.col("weight") >= usual).count()
