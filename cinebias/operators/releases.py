@@ -25,15 +25,16 @@ def release_ratings(archives: DataFrame, materialize: Materialize = _keep
 
     A ratings.dat line loads when it has four fields that all parse.  Its
     title and genres come from the same archive's movies.dat line with that
-    movie_id, the last one if several.
+    movie_id, the last one if several.  Catalog lines without a readable id
+    are quarantined too.
     """
     rating_lines = materialize("release_rating_lines", scan_member(archives, "ratings.dat"))
     movie_lines = materialize("release_movie_lines", scan_member(archives, "movies.dat"))
     parsed = parse_rating_text(rating_lines.where(F.col("found")))
     ok = (F.col("n_fields") == 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() \
         & F.col("rating").isNotNull() & F.col("ts").isNotNull()
-    catalog = (parse_catalog_text(movie_lines.where(F.col("found")))
-               .where(F.col("movie_id").isNotNull())
+    titles = parse_catalog_text(movie_lines.where(F.col("found")))
+    catalog = (titles.where(F.col("movie_id").isNotNull())
                .groupBy("archive_id", "movie_id")
                .agg(F.max(F.struct("line_no", "title", "genres")).alias("_w"))
                .select("archive_id", "movie_id", F.col("_w.title").alias("title"),
@@ -46,7 +47,9 @@ def release_ratings(archives: DataFrame, materialize: Materialize = _keep
         "archive_id", "path", "line_no", "line",
         F.when(F.col("n_fields") != 4, F.lit("expected 4 fields"))
          .otherwise(F.lit("unparsable field")).alias("reason")))
-    return rows, quarantine
+    no_id = titles.where(F.col("movie_id").isNull()).select(
+        "archive_id", "path", "line_no", "line", F.lit("catalog line without an id").alias("reason"))
+    return rows, quarantine.unionByName(no_id)
 
 
 def release_holdout(rows: DataFrame, fraction: float = 0.1, seed: int = 1,

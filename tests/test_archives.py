@@ -22,7 +22,7 @@ def archives(spark):
     ratings = "".join(f"{u}::{m}::{(u + m) % 10 / 2 + 0.5}::{1000 + u * m}\n"
                       for u in range(1, 13) for m in range(1, 8))
     first = zip_bytes({"rel-1/README.txt": "readme", "rel-1/ratings.dat": ratings + "bad line\r\n",
-                       "rel-1/movies.dat": "1::One (1999)::Drama\r\n2::Two::Comedy::Extra\n1::Uno (2001)::Drama\n"})
+                       "rel-1/movies.dat": "1::One (1999)::Drama\r\n2::Two::Comedy::Extra\nx::No id::Drama\n1::Uno (2001)::Drama\n"})
     second = zip_bytes({"rel-2/ratings.dat": "1::1::4.0::5\n\n1::2::3.0::6"})
     third = zip_bytes({"rel-3/README.txt": "no ratings here"})
     return spark.createDataFrame([(1, "a/rel-1.zip", first), (2, "a/rel-2.zip", second),
@@ -47,7 +47,9 @@ def test_release_ratings_and_split(archives):
     assert one[1] == ("Uno (2001)", "Drama", "2001")
     assert one[2] == ("Two", "Comedy::Extra", None)
     assert one[3] == (None, None, None)
-    assert {r["archive_id"] for r in quarantine.collect()} == {1, 2}
+    bad = quarantine.collect()
+    assert {r["archive_id"] for r in bad} == {1, 2}
+    assert [(r["line_no"], r["line"]) for r in bad if "without an id" in r["reason"]] == [(3, "x::No id::Drama")]
     split = releases.release_holdout(rows.drop("year")).collect()
     assert len(split) == len(got)
     for archive_id in (1, 2):
