@@ -91,9 +91,10 @@ def join_effect(rows: DataFrame, table: DataFrame, kind: str, name: str) -> Data
     return rows.join(effects, cond, "left").drop("_key")
 
 
-def shrunken_effects(rows: DataFrame, column: str, residual: str, penalty: float | Column) -> DataFrame:
-    """Per key: n and sum(residual) / (n + penalty)."""
-    n = F.count(F.lit(1))
+def shrunken_effects(rows: DataFrame, column: str, residual: str, penalty: float | Column,
+                     count: Column | None = None) -> DataFrame:
+    """Per key: n and sum(residual) / (n + penalty); ``count`` gives n where rows are sums already."""
+    n = F.count(F.lit(1)) if count is None else count
     pen = penalty if isinstance(penalty, Column) else F.lit(float(penalty))
     return rows.groupBy(column).agg(n.alias("n"), (F.sum(residual) / (n + pen)).alias("effect"))
 
@@ -172,9 +173,25 @@ def global_mean(rows: DataFrame) -> tuple[float | None, int]:
     return row["mu"], row["n"]
 
 
+def _attribute_sums(resid: DataFrame, columns: list[str], catalog: DataFrame | None) -> DataFrame:
+    """Residual sum ``_r`` and row count ``_n`` per combination of movie attributes."""
+    keys = columns if catalog is None else ["movie_id"]
+    sums = resid.groupBy(*keys).agg(F.sum("_r").alias("_r"), F.count(F.lit(1)).alias("_n"))
+    if catalog is None:
+        return sums
+    return sums.join(catalog.select("movie_id", *columns), "movie_id", "left").drop("movie_id")
+
+
 def fit(rows: DataFrame, stages: Sequence[Stage] | Sequence[tuple[str, float]],
-        mu: float | None = None, materialize: Materialize = _keep) -> EffectsModel:
-    """Fit mu and the stages on rows with a rating, in stage order."""
+        mu: float | None = None, materialize: Materialize = _keep,
+        catalog: DataFrame | None = None) -> EffectsModel:
+    """Fit mu and the stages on rows with a rating, in stage order.
+
+    Year and genres depend on the movie alone, so once only such stages are
+    left the residuals are reduced to sums and counts.  With ``catalog``
+    (unique movie_id, year, genres), ``rows`` need neither attribute: the
+    catalog then meets one row per movie instead of every rating.
+    """
     stages = [s if isinstance(s, Stage) else make_stages([s])[0] for s in stages]
     rows = rows.where(F.col("rating").isNotNull())
     n = None
@@ -182,22 +199,34 @@ def fit(rows: DataFrame, stages: Sequence[Stage] | Sequence[tuple[str, float]],
         mu, n = global_mean(rows)
     if mu is None:
         raise ValueError("no rows with a rating to fit")
-    needed = [s.column for s in stages]
-    resid = rows.select(*dict.fromkeys(needed), (F.col("rating") - F.lit(mu)).alias("_r"))
+    columns = [s.column for s in stages]
+    reduced = len(stages)  # from this stage on, sums replace rows
+    while reduced and stages[reduced - 1].kind in NULLABLE_KINDS:
+        reduced -= 1
+    attributes = list(dict.fromkeys(columns[reduced:]))
+    carried = ["movie_id"] if attributes and catalog is not None else attributes
+    resid = rows.select(*dict.fromkeys(columns[:reduced] + carried), (F.col("rating") - F.lit(mu)).alias("_r"))
     tables = []
-    for i, stage in enumerate(stages, start=1):
-        table = materialize(f"effects_{i}_{stage.kind}",
-                            shrunken_effects(resid, stage.column, "_r", stage.penalty))
+    for i, stage in enumerate(stages):
+        if i == reduced:
+            resid = materialize("attribute_sums", _attribute_sums(resid, attributes, catalog))
+        count = F.count(F.lit(1)) if i < reduced else F.sum("_n")
+        table = materialize(f"effects_{i + 1}_{stage.kind}",
+                            shrunken_effects(resid, stage.column, "_r", stage.penalty, count))
         tables.append(table)
-        if i == len(stages):
+        if i + 1 == len(stages):
             break
         resid = join_effect(resid, table, stage.kind, "_e")
-        resid = resid.select(*dict.fromkeys(s.column for s in stages[i:]),
-                             (F.col("_r") - F.col("_e")).alias("_r"))
-        if stage.kind == "user" and i < len(stages):
+        if i < reduced:
+            resid = resid.select(*dict.fromkeys(columns[i + 1:reduced] + carried),
+                                 (F.col("_r") - F.col("_e")).alias("_r"))
+        else:
+            resid = resid.select(*dict.fromkeys(columns[i + 1:]), "_n",
+                                 (F.col("_r") - F.col("_n") * F.col("_e")).alias("_r"))
+        if stage.kind == "user" and i + 1 < reduced:
             # The user join is the one shuffle join of the fit; keep its output
             # so later stages read a narrow table instead of repeating it.
-            resid = materialize(f"residual_{i}", resid)
+            resid = materialize(f"residual_{i + 1}", resid)
     model = EffectsModel(float(mu), n, list(stages), tables)
     if n is None:
         model.count_rows = lambda: rows.count()

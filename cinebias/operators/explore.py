@@ -44,27 +44,39 @@ def effect_summary(effects: DataFrame, value: str = "effect") -> DataFrame:
                        F.stddev_samp(value).alias("sd_effect"))
 
 
-def year_deviation(rated: DataFrame, mu: float | None = None) -> DataFrame:
+def _mean_ratings(rows: DataFrame, key: str, catalog: DataFrame | None) -> DataFrame:
+    """n and mean_rating per value of a movie attribute.
+
+    With ``catalog`` the ratings are summed per movie first, so that it joins
+    one row per movie; otherwise ``rows`` hold the attribute themselves.
+    """
+    by = key if catalog is None else "movie_id"
+    sums = rows.groupBy(by).agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    if catalog is not None:
+        sums = sums.join(catalog.select("movie_id", key), "movie_id", "left").groupBy(key).agg(
+            F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    return sums.select(key, F.col("_n").alias("n"), (F.col("_sum") / F.col("_n")).alias("mean_rating"))
+
+
+def year_deviation(rated: DataFrame, mu: float | None = None, catalog: DataFrame | None = None) -> DataFrame:
     """Per release year: n, mean rating and its deviation from ``mu``.
 
     ``mu`` defaults to the mean of all input ratings; a NULL year is one group.
     """
     rows = rated.where(F.col("rating").isNotNull())
-    per_year = rows.groupBy("year").agg(F.count(F.lit(1)).alias("n"),
-                                        F.avg("rating").alias("mean_rating"))
+    per_year = _mean_ratings(rows, "year", catalog)
     if mu is None:
         mu = rows.agg(F.avg("rating")).first()[0]
     deviation = F.col("mean_rating") - F.lit(mu)
     return per_year.select("year", "n", "mean_rating", deviation.alias("deviation"))
 
 
-def genre_profile(rated: DataFrame) -> DataFrame:
+def genre_profile(rated: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Per genre string: mean rating, n and rank (1 = best), the NULL group last on ties.
 
     Genre strings are compared whole: case, order and spaces count.
     """
-    groups = (rated.where(F.col("rating").isNotNull()).groupBy("genres")
-              .agg(F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("n")))
+    groups = _mean_ratings(rated.where(F.col("rating").isNotNull()), "genres", catalog)
     order = Window.orderBy(F.desc(F.round("mean_rating", RANK_DIGITS)),
                            F.asc_nulls_last("genres"))
     return groups.select("genres", "mean_rating", "n",

@@ -92,7 +92,9 @@ class Inputs:
 
     # -------------------------------------------------------------- models
     def fit(self, rows: DataFrame, stages, mu: float | None = None) -> EffectsModel:
-        return fit(rows, stages, mu=mu, materialize=self.scratch)
+        """Fit on enriched rows, or on plain ratings with the current catalog's attributes."""
+        catalog = None if "year" in rows.columns else catalog_attributes(self.movies())
+        return fit(rows, stages, mu=mu, materialize=self.scratch, catalog=catalog)
 
     def full_model(self, penalties=None) -> EffectsModel:
         """The full model fitted on all usable enriched ratings, saved once per data version."""
@@ -101,6 +103,6 @@ class Inputs:
         path = f"{self.split_store().root}/models/full-{tag}"
         if self.store.written(f"{path}/meta"):
             return EffectsModel.load(self.spark, path)
-        model = self.fit(self.usable_rated(), full_stages(penalties))
+        model = self.fit(self.usable_ratings(), full_stages(penalties))
         model.save(path, extra={"penalties": list(penalties)})
         return EffectsModel.load(self.spark, path)

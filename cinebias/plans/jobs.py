@@ -83,7 +83,7 @@ def approx_rating_quartiles(spark: SparkSession, base: str,
 # ---------------------------------------------------------------------- models
 def _effects_job(spark: SparkSession, base: str, name: str, stages) -> DataFrame:
     job = Inputs(spark, base, name)
-    return job.fit(job.usable_rated(), stages).effect_rows()
+    return job.fit(job.usable_ratings(), stages).effect_rows()
 
 
 def model_global_mean(spark: SparkSession, base: str) -> DataFrame:
@@ -147,12 +147,14 @@ def item_effect_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def year_deviation(spark: SparkSession, base: str, mu: float | None = None) -> DataFrame:
     """Each release year's mean rating and its deviation from ``mu``, by default the overall mean."""
-    return explore.year_deviation(Inputs(spark, base, "year_deviation").usable_rated(), mu)
+    job = Inputs(spark, base, "year_deviation")
+    return explore.year_deviation(job.ratings(), mu, catalog_attributes(job.movies()))
 
 
 def genre_profile(spark: SparkSession, base: str) -> DataFrame:
     """Mean rating, count and rank of every genre string."""
-    return explore.genre_profile(Inputs(spark, base, "genre_profile").usable_rated())
+    job = Inputs(spark, base, "genre_profile")
+    return explore.genre_profile(job.ratings(), catalog_attributes(job.movies()))
 
 
 def top_genres(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -275,7 +277,7 @@ def tune_all_penalties(spark: SparkSession, base: str, passes: int = 2) -> DataF
 
 # --------------------------------------------------------------- recommendation
 def _regularized(job: Inputs) -> fx.EffectsModel:
-    return job.fit(job.usable_rated(), fx.PRESETS[4][1])
+    return job.fit(job.usable_ratings(), fx.PRESETS[4][1])
 
 
 def score_movies_for_user(spark: SparkSession, base: str, user_id: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from cinebias.operators import effects as fx
 from cinebias.operators import evaluation, recommend, splits, tuning
+from cinebias.operators.enrich import catalog_attributes
 from cinebias.plans.common import Inputs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -51,3 +52,25 @@ def test_split_ranks_only_within_digest_prefixes(job):
     # prefix too, so no task ranks a whole stratum.
     for line in ranking:
         assert "_b#" in line.split("windowspecdefinition(")[1]
+
+
+def test_popular_movies_are_summed_before_they_are_shuffled(spark, job):
+    plans = {}
+
+    def keep(name, frame):
+        plans[name] = plan(frame)
+        return job.scratch(name, frame)
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = fx.fit(job.usable_ratings(), fx.full_stages(), materialize=keep, catalog=catalog_attributes(job.movies()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Join" not in plans["effects_1_movie"] and "partial_sum" in plans["effects_1_movie"]
+    assert "user_id" not in plans["effects_3_year"]
+    enriched = fx.fit(job.usable_rated(), fx.full_stages(), materialize=job.scratch)
+    effects = [{(r["stage"], r["key"]): (r["n"], r["effect"]) for r in m.effect_rows().collect()} for m in (plain, enriched)]
+    assert effects[0].keys() == effects[1].keys()
+    for key, (n, effect) in effects[0].items():
+        assert n == effects[1][key][0] and abs(effect - effects[1][key][1]) < 1e-9
