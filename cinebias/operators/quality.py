@@ -56,10 +56,11 @@ def resolve_repeat_ratings(ratings: DataFrame) -> DataFrame:
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame, movie_lines: DataFrame) -> DataFrame:
     """Rated movie ids missing from the catalog: volume, raters, time span and dump presence."""
-    orphans = ratings.join(movies.select("movie_id"), "movie_id", "left_anti")
-    stats = orphans.groupBy("movie_id").agg(
+    # Summed per movie before the catalog is met, so a popular movie is one row there.
+    rated = ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("user_id").alias("n_users"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    stats = rated.join(movies.select("movie_id"), "movie_id", "left_anti")
     dumped = (scan_movie_lines(movie_lines).where(F.col("movie_id").isNotNull())
               .select("movie_id").distinct().withColumn("_d", F.lit(True)))
     return (stats.join(dumped, "movie_id", "left")

@@ -267,10 +267,10 @@ def cross_validate_penalty(spark: SparkSession, base: str) -> DataFrame:
     return tuning.cross_validate(job.dev(), tuning.grid(0, 10, 0.5), materialize=job.scratch)
 
 
-def tune_all_penalties(spark: SparkSession, base: str, passes: int = 2) -> DataFrame:
+def tune_all_penalties(spark: SparkSession, base: str) -> DataFrame:
     """Coordinate search of all four stage penalties for the lowest full-model test RMSE."""
     job = Inputs(spark, base, "tune_all_penalties")
-    result = tuning.coordinate_search(job.train(), job.test(), fx.FULL_PENALTIES, passes=passes,
+    result = tuning.coordinate_search(job.train(), job.test(), fx.FULL_PENALTIES,
                                       materialize=job.scratch)
     return job.store.write("penalty_search", result)
 
