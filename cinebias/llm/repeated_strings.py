@@ -14,8 +14,9 @@ neighbours:
    neighbours mark the bytes to remove.
 
 Documents are handled in groups of neighbouring ids. A group sends each distinct
-name once, so copies within it cost nothing, and hears back which of its names
-other groups have as well.
+name once, so copies within it cost nothing, and hears back which of them occur again:
+by half the name in the first round, which only selects, and by one bit in the second. It
+names its strings anew to read the answers, which costs less than sending names back.
 """
 
 from __future__ import annotations
@@ -65,56 +66,81 @@ class Names:
 
 def _pack(names: np.ndarray) -> bytes:
     """Sorted names as the steps between them, byte by byte, so that the shuffle can compress the high bytes."""
-    return np.diff(names, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.diff(names, prepend=names.dtype.type(0)).view(np.uint8).reshape(-1, names.itemsize).T.tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+def _unpack(packed: bytes, kind: type = np.uint64) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T)
+    return np.cumsum(steps.view(kind).ravel(), dtype=kind)
+
+
+def _half(names: np.ndarray) -> np.ndarray:
+    return (names >> np.uint64(32)).astype(np.uint32)
 
 
 def _among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which names are in ``known`` (sorted)."""
     if not len(known):
         return np.zeros(len(names), bool)
-    maybe = np.zeros(1 << 22, bool)
-    maybe[known >> np.uint64(42)] = True
-    hit = np.flatnonzero(maybe[names >> np.uint64(42)])
+    maybe, shift = np.zeros(1 << 22, bool), known.dtype.type(8 * known.itemsize - 22)
+    maybe[known >> shift] = True
+    hit = np.flatnonzero(maybe[names >> shift])
     place = np.minimum(np.searchsorted(known, names[hit]), len(known) - 1)
     out = np.zeros(len(names), bool)
     out[hit[known[place] == names[hit]]] = True
     return out
 
 
+def _distinct(names: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names of a group in order, and how often it has each."""
+    return np.unique(np.concatenate(names) if names else np.empty(0, np.uint64), return_counts=True)
+
+
 def _messages(group: int, names: list[np.ndarray], slots: int) -> pa.RecordBatch:
-    """A group's distinct names by slot, each with whether the group has it more than once."""
-    distinct, counts = np.unique(np.concatenate(names) if names else np.empty(0, np.uint64), return_counts=True)
+    """A group's distinct names by slot, each with whether the group has it more than once; ``first`` is the place of a slot's first name."""
+    distinct, counts = _distinct(names)
     slot = (((distinct >> np.uint64(32)) * np.uint64(slots)) >> np.uint64(32)).astype(np.int32)
     found, begin = np.unique(slot, return_index=True)
     cuts = list(zip(begin.tolist(), [*begin[1:].tolist(), len(distinct)]))
-    return pa.record_batch([pa.array(found), pa.array(np.full(len(found), group)), pa.array([_pack(distinct[a:b]) for a, b in cuts], pa.binary()),
-                            pa.array([np.packbits(counts[a:b] > 1).tobytes() for a, b in cuts], pa.binary())], ["slot", "group", "names", "twice"])
+    return pa.record_batch([pa.array(found), pa.array(np.full(len(found), group)), pa.array(begin),
+                            pa.array([_pack(distinct[a:b]) for a, b in cuts], pa.binary()),
+                            pa.array([np.packbits(counts[a:b] > 1).tobytes() for a, b in cuts], pa.binary())], ["slot", "group", "first", "names", "twice"])
 
 
-_MESSAGE = "slot INT, group LONG, names BINARY, twice BINARY"
+_MESSAGE = "slot INT, group LONG, first LONG, names BINARY, twice BINARY"
+_REPLY = "group LONG, first LONG, halves BINARY, again BINARY"
 
 
-def _shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each group the names of this slot that it or others repeat."""
+def _shared(rows: pd.DataFrame, whole_groups: bool) -> pd.DataFrame:
+    """For each group which names of this slot it or others repeat.
+
+    A message of a whole group is answered with a bit per name, one of a part
+    of a group with the first half of each name.
+    """
     parts = [_unpack(x) for x in rows["names"]]
     twice = [np.unpackbits(np.frombuffer(t, np.uint8), count=len(p)).astype(bool) for t, p in zip(rows["twice"], parts)]
     every = np.sort(np.concatenate(parts + [p[t] for p, t in zip(parts, twice)]))
     repeated = np.unique(every[1:][every[1:] == every[:-1]])
-    out = [(g, _pack(p[hit])) for g, p in zip(rows["group"], parts) if (hit := _among(p, repeated)).any()]
-    return pd.DataFrame(out, columns=["group", "names"])
+    out = [(g, first, None, np.packbits(hit).tobytes()) if whole_groups else (g, first, _pack(np.unique(_half(p[hit]))), None)
+           for g, first, p in zip(rows["group"], rows["first"], parts) if (hit := _among(p, repeated)).any()]
+    return pd.DataFrame(out, columns=["group", "first", "halves", "again"])
 
 
 def _column(column: pa.ChunkedArray) -> pa.Array:
     return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
 
 
-def _known(replies: pd.DataFrame) -> np.ndarray:
-    return np.sort(np.concatenate([_unpack(x) for x in replies["names"]])) if len(replies) else np.empty(0, np.uint64)
+def _selected(replies: pa.Table) -> np.ndarray:
+    """The first halves of a group's sampled names that occur again."""
+    halves = [_unpack(x, np.uint32) for x in replies["halves"].to_pylist() if x is not None]
+    return np.unique(np.concatenate(halves)) if halves else np.empty(0, np.uint32)
+
+
+def _confirmed(names: list[np.ndarray], replies: pa.Table) -> np.ndarray:
+    """Those of a group's full names that occur again."""
+    places = [first + np.flatnonzero(np.unpackbits(np.frombuffer(again, np.uint8)))
+              for first, again in zip(replies["first"].to_pylist(), replies["again"].to_pylist()) if again is not None]
+    return _distinct(names)[0][np.sort(np.concatenate(places))] if places else np.empty(0, np.uint64)
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,25 +187,30 @@ def remove_repeated(docs: DataFrame, length: int = 400, docs_per_group: int = 50
                 blocks = (Names(data, offsets) for _, data, offsets in text_blocks(own))
                 yield _messages(int(g), [names.at(names.sampled(short), short) for names in blocks], slots)
 
-    def candidates(messages: pa.Table, replies: pa.Table) -> pa.Table:
-        known, found = _known(replies.to_pandas()), []
-        for _, data, offsets in text_blocks(_column(_opened(messages)["text"])):
+    def suspects(texts: pa.Array, replies: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block's bytes and row offsets, where strings start that hold a repeated sample, and their names."""
+        selected = _selected(replies)
+        for _, data, offsets in text_blocks(texts):
             names = Names(data, offsets)
             at = names.sampled(short)
             before = np.zeros(names.n + 1, np.int64)  # repeated samples before each position
-            before[at[_among(names.at(at, short), known)] + 1] = 1
+            before[at[_among(_half(names.at(at, short)), selected)] + 1] = 1
             before = np.cumsum(before)
             starts = names.starts(length)
-            found.append(names.at(starts[before[starts + PERIOD] > before[starts]], length))
+            starts = starts[before[starts + PERIOD] > before[starts]]
+            yield data, offsets, starts, names.at(starts, length)
+
+    def candidates(messages: pa.Table, replies: pa.Table) -> pa.Table:
+        found = [names for *_, names in suspects(_column(_opened(messages)["text"]), replies)]
         return pa.Table.from_batches([_messages(messages["group"][0].as_py() if len(messages) else 0, found, slots)])
 
     def cut(messages: pa.Table, replies: pa.Table) -> pa.Table:
-        texts, known, rows = _opened(messages), _known(replies.to_pandas()), []
-        for _, data, offsets in text_blocks(_column(texts["text"])):
-            names = Names(data, offsets)
-            starts = names.starts(length)
-            starts = starts[_among(names.at(starts, length), known)] if len(known) else starts[:0]
-            cover = np.zeros(names.n + 1, np.int64)
+        texts, rows = _opened(messages), []
+        blocks = list(suspects(_column(texts["text"]), replies))
+        known = _confirmed([names for *_, names in blocks], replies)
+        for data, offsets, starts, names in blocks:
+            starts = starts[_among(names, known)]
+            cover = np.zeros(len(data) + 1, np.int64)
             cover[starts] += 1
             cover[starts + length] -= 1
             gone = np.cumsum(cover)[:-1] > 0
@@ -190,11 +221,14 @@ def remove_repeated(docs: DataFrame, length: int = 400, docs_per_group: int = 50
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         return pa.table([_column(texts["doc_id"]), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    meet = lambda sent, name: written(sent.groupBy("slot").applyInPandas(_shared, "group LONG, names BINARY"), name)
+    def meet(sent: DataFrame, whole_groups: bool) -> DataFrame:
+        shared = sent.groupBy("slot").applyInPandas(lambda rows: _shared(rows, whole_groups), _REPLY)
+        return written(shared, "prefixes" if whole_groups else "samples")
+
     together = lambda replies: grouped.mapInArrow(_packed, "group LONG, docs BINARY").groupBy("group").cogroup(replies.groupBy("group"))
-    first = meet(grouped.select("group", "text").mapInArrow(samples, _MESSAGE), "samples")
-    second = meet(together(first).applyInArrow(candidates, _MESSAGE), "prefixes")
-    return together(second).applyInArrow(cut, "doc_id LONG, n_bytes LONG, n_removed LONG, n_spans LONG, kept BINARY")
+    first = meet(grouped.select("group", "text").mapInArrow(samples, _MESSAGE), False)
+    second = meet(together(first).applyInArrow(candidates, _MESSAGE), True)
+    return together(first.unionAll(second)).applyInArrow(cut, "doc_id LONG, n_bytes LONG, n_removed LONG, n_spans LONG, kept BINARY")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
