@@ -167,6 +167,40 @@ def serve_requests(requests: DataFrame, recommendations: DataFrame) -> tuple[Dat
     return answers, unanswered
 
 
+def serve_newcomers(requests: DataFrame, parts: DataFrame, known: DataFrame, history: DataFrame, movies: DataFrame,
+                    k: int = 5, materialize: Materialize = _keep) -> DataFrame:
+    """Each request of a user outside ``known`` (user_id) with the ``k`` best movies by the movie part alone.
+
+    A NULL user has seen nothing; others may still have history without a
+    rating, and those movies are left out.
+    """
+    asking = requests.join(known.select("user_id"), "user_id", "left_anti")
+    users = materialize("newcomers", asking.select("user_id").distinct().withColumn("effect", F.lit(0.0)))
+    picks = recommend_all(parts, users, history.join(users.select("user_id"), "user_id", "left_semi"), movies, k,
+                          materialize=materialize).withColumnRenamed("user_id", "_user")
+    return (asking.join(picks, asking["user_id"].eqNullSafe(picks["_user"]))
+            .select("request_id", "requested_at", "user_id", "rank", "movie_id", "title", "prediction"))
+
+
+def hit_rates(recommendations: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per rank: how many recommended movies their users then rated, and how well.
+
+    ``delivered`` holds later ratings (user_id, movie_id, rating). Only users who
+    delivered any rating count in ``hit_rate``; the means weigh every delivered
+    rating of a recommended movie.
+    """
+    pairs = delivered.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+    active = delivered.select("user_id").distinct().withColumn("_active", F.lit(True))
+    n_active, n_hit, lines = F.count("_active"), F.count("_n"), F.sum("_n")
+    return (recommendations.select("user_id", "movie_id", "rank", "prediction")
+            .join(active, "user_id", "left").join(pairs, ["user_id", "movie_id"], "left")
+            .groupBy("rank")
+            .agg(F.count(F.lit(1)).alias("n_recommended"), n_active.alias("n_active"), n_hit.alias("n_hit"),
+                 F.when(n_active > 0, n_hit / n_active).alias("hit_rate"),
+                 (F.sum("_sum") / lines).alias("mean_rating"),
+                 (F.sum(F.col("prediction") * F.col("_n")) / lines).alias("mean_prediction")))
+
+
 def sample_user(ratings: DataFrame, min_ratings: int = 50) -> int | None:
     """A user to demonstrate single-user recommendations: the smallest id with at least
     ``min_ratings`` usable ratings, else the most active user (ties to the smaller id)."""

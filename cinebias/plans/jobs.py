@@ -337,6 +337,22 @@ def serve_rec_requests(spark: SparkSession, base: str) -> DataFrame:
     return job.store.write("answers", answers)
 
 
+def recommend_for_new_users(spark: SparkSession, base: str) -> DataFrame:
+    """Stored requests of users without ratings, answered with the best movies by the movie part alone."""
+    job = Inputs(spark, base, "recommend_for_new_users")
+    model = _regularized(job)
+    return recommend.serve_newcomers(job.store.source("rec_requests"), recommend.movie_parts(model), recommend.user_effects(model),
+                                     job.ratings(), job.movies(), materialize=job.scratch)
+
+
+def recommendation_hit_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per rank, how often users rated a recommended movie in the deliveries that came afterwards."""
+    job = Inputs(spark, base, "recommendation_hit_rate")
+    statuses = ingest.line_statuses(job.store.source("rating_lines"), job.ratings())
+    loaded = job.scratch("loaded", statuses.where("status = 'loaded'").select("user_id", "movie_id", "rating"))
+    return recommend.hit_rates(_all_users(job, _regularized(job)), loaded)
+
+
 # ------------------------------------------------------------ sources and ingest
 def scan_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Every delivered rating line parsed into typed fields, unvalidated."""

@@ -410,6 +410,18 @@ SELECT q.request_id, q.requested_at, q.user_id, r.rank, r.movie_id, r.title, r.p
 FROM rec_requests q JOIN recs r ON r.user_id = q.user_id
 """)
 
+RECOMMEND_FOR_NEW_USERS = "WITH " + RATED_CTE + ",\n" + _effects_cte("usable", (4.9, 4.9)) + """,
+asking AS (SELECT * FROM rec_requests q WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.user_id = q.user_id)),
+ranked AS (
+  SELECT q.request_id, q.requested_at, q.user_id, m.k AS movie_id, mu.mu + m.e AS prediction,
+         CAST(row_number() OVER (PARTITION BY q.request_id ORDER BY round(mu.mu + m.e, 9) DESC, m.k) AS INTEGER) AS rank
+  FROM asking q CROSS JOIN fx_1 m CROSS JOIN fx_mu mu
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = q.user_id AND r.movie_id = m.k)
+)
+SELECT r.request_id, r.requested_at, r.user_id, r.rank, r.movie_id, mv.title, r.prediction
+FROM ranked r LEFT JOIN movies mv ON mv.movie_id = r.movie_id WHERE r.rank <= 5
+"""
+
 INGEST_RATING_LINES = ("WITH " + PARSED_LINES_CTE + """,
 firsts AS (
   SELECT user_id, movie_id, rating, ts,
@@ -430,6 +442,22 @@ SELECT j.source_file, j.line_no,
 FROM judged j LEFT JOIN loads l ON l.source_file = j.source_file AND l.line_no = j.line_no
 """)
 
+RECOMMENDATION_HIT_RATE = ("WITH recs AS (" + RECOMMEND_ALL_USERS + "), statuses AS (" + INGEST_RATING_LINES + """),
+loaded AS (SELECT * FROM statuses WHERE status = 'loaded'),
+per_rank AS (
+  SELECT rank, count(*) AS n_recommended,
+         count(*) FILTER (user_id IN (SELECT user_id FROM loaded)) AS n_active,
+         count(*) FILTER ((user_id, movie_id) IN (SELECT (user_id, movie_id) FROM loaded)) AS n_hit
+  FROM recs GROUP BY rank
+),
+lines AS (
+  SELECT r.rank, avg(l.rating) AS mean_rating, avg(r.prediction) AS mean_prediction
+  FROM recs r JOIN loaded l ON l.user_id = r.user_id AND l.movie_id = r.movie_id GROUP BY r.rank
+)
+SELECT p.*, CASE WHEN n_active > 0 THEN n_hit / n_active END AS hit_rate, mean_rating, mean_prediction
+FROM per_rank p LEFT JOIN lines USING (rank)
+""")
+
 INGEST_MOVIE_LINES = ("WITH scanned AS (" + SCAN_MOVIES + """),
 winners AS (SELECT movie_id, arg_max(title, line_no) AS title, arg_max(genres, line_no) AS genres
             FROM scanned WHERE movie_id IS NOT NULL GROUP BY movie_id)

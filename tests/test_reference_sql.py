@@ -46,6 +46,8 @@ CASES = {
     "recommend_all_users": "RECOMMEND_ALL_USERS",
     "recommend_all_users_full_model": "RECOMMEND_ALL_USERS_FULL_MODEL",
     "serve_rec_requests": "SERVE_REC_REQUESTS",
+    "recommend_for_new_users": "RECOMMEND_FOR_NEW_USERS",
+    "recommendation_hit_rate": "RECOMMENDATION_HIT_RATE",
     "ingest_rating_lines": "INGEST_RATING_LINES",
     "ingest_movie_lines": "INGEST_MOVIE_LINES",
     "rating_quality_report": "RATING_QUALITY_REPORT",
