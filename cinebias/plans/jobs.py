@@ -225,6 +225,15 @@ def tune_item_user_penalty(spark: SparkSession, base: str) -> DataFrame:
     return tuning.best_flag(sweep, "rmse", ["penalty"])
 
 
+def penalty_curve_by_activity(spark: SparkSession, base: str) -> DataFrame:
+    """The same sweep for users grouped by how much they rate, which shows where shrinkage helps."""
+    job = Inputs(spark, base, "penalty_curve_by_activity")
+    test = job.test().join(tuning.activity_bands(job.train()), "user_id")
+    sweep = tuning.sweep_stage(job.train(), test, [("movie", 0.0), ("user", 0.0)], 0, tuning.grid(0, 10, 0.1),
+                               tied=[1], materialize=job.scratch, by=["min_ratings"])
+    return tuning.best_flag(sweep, "rmse", ["penalty"], within=["min_ratings"])
+
+
 def _genre_sweep(spark: SparkSession, base: str, name: str, year_added: bool) -> DataFrame:
     job = Inputs(spark, base, name)
     stages = [("movie", 4.9), ("user", 4.9), ("year", 0.0), ("genres", 0.0)]

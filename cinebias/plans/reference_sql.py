@@ -307,7 +307,7 @@ def _sweep_query(stage_pens: list[str], grid_sql: str, score_stages: int, year_a
     joins = "".join(f" LEFT JOIN t{j} ON t{j}.p = g.p AND s.{kinds[j - 1]} IS NOT DISTINCT FROM t{j}.k"
                     for j in range(1, score_stages + 1))
     pred = "tmu.mu" + "".join(f" + t{j}.e" for j in range(1, score_stages + 1))
-    parts.append(f"scored AS (SELECT g.p, s.rating, {pred} AS pred FROM test s CROSS JOIN grid g "
+    parts.append(f"scored AS (SELECT g.p, s.user_id, s.rating, {pred} AS pred FROM test s CROSS JOIN grid g "
                  f"CROSS JOIN tmu{joins})")
     return ("WITH " + SPLITS_CTE + ",\n" + ",\n".join(parts) + f"""
 SELECT p AS penalty, rmse,
@@ -318,6 +318,12 @@ FROM (SELECT p, {_rmse()} AS rmse FROM scored GROUP BY p)
 
 TUNE_ITEM_USER_PENALTY = _sweep_query(["g.p", "g.p"], "range(0, 101)::DOUBLE[]", 2).replace(
     "unnest(range(0, 101)::DOUBLE[])", "unnest(range(0, 101)) / 10.0")
+PENALTY_CURVE_BY_ACTIVITY = TUNE_ITEM_USER_PENALTY.split("\nSELECT p AS penalty")[0] + f""",
+activity AS (SELECT user_id, CAST(2 ** (length(bin(count(*))) - 1) AS BIGINT) AS min_ratings FROM train GROUP BY user_id),
+banded AS (SELECT min_ratings, p AS penalty, count(*) AS n, {_rmse()} AS rmse
+           FROM scored JOIN activity USING (user_id) GROUP BY min_ratings, p)
+SELECT *, row_number() OVER (PARTITION BY min_ratings ORDER BY rmse, penalty) = 1 AS is_best FROM banded
+"""
 TUNE_GENRE_PENALTY = _sweep_query(["4.9", "4.9", "0.0", "g.p"], "[33, 33.5, 34, 34.5, 35, 35.5, 36, 36.5, 37]::DOUBLE[]", 4)
 TUNE_GENRE_PENALTY_AS_WRITTEN = _sweep_query(
     ["4.9", "4.9", "0.0", "g.p"], "[33, 33.5, 34, 34.5, 35, 35.5, 36, 36.5, 37]::DOUBLE[]", 4, year_added=True)

@@ -35,6 +35,7 @@ CASES = {
     "predict_ratings": "PREDICT_RATINGS",
     "score_new_ratings": "SCORE_NEW_RATINGS",
     "tune_item_user_penalty": "TUNE_ITEM_USER_PENALTY",
+    "penalty_curve_by_activity": "PENALTY_CURVE_BY_ACTIVITY",
     "tune_genre_penalty": "TUNE_GENRE_PENALTY",
     "tune_genre_penalty_as_written": "TUNE_GENRE_PENALTY_AS_WRITTEN",
     "tune_year_penalty": "TUNE_YEAR_PENALTY",
