@@ -1,8 +1,8 @@
 """The main text of web pages: site templates and page furniture removed.
 
 A page is read into a tree of elements. Spark counts for each host on how many
-pages the same subtree occurs; subtrees that recur on many pages of the host are
-its template and are deleted. Elements whose role says that they aren't the
+distinct pages the same subtree occurs; subtrees that recur on many pages of the
+host are its template and are deleted. Elements whose role says that they aren't the
 article (menus, footers, forms, adverts, notices, comments) go too, also where a
 site has too few pages to show its template. What is left is joined block by
 block.
@@ -180,21 +180,29 @@ def host(url: Column) -> Column:
 
 
 def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, subtree, pages) with each task's own pages already counted."""
+    """(host, subtree, page) for every subtree of a page, and once without a subtree.
+
+    ``page`` is a hash of the text outside furniture, so copies of a page under
+    other addresses, with other links or scripts, are the same page.
+    """
     for batch in batches:
-        counts: dict[tuple[str, int], int] = {}
+        hosts, trees, pages = [], [], []
         for name, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for tree in {h for h, _ in subtrees(parse(html))}:
-                counts[name, tree] = counts.get((name, tree), 0) + 1
-        yield pa.record_batch([pa.array([h for h, _ in counts], pa.string()), pa.array([t for _, t in counts], pa.int64()), pa.array(list(counts.values()), pa.int64())], ["host", "subtree", "pages"])
+            root = parse(html)
+            found = [None, *{h for h, _ in subtrees(root)}]
+            hosts += [name] * len(found)
+            trees += found
+            pages += [xxhash.xxh64_intdigest(article(root, set()).encode("utf-8", "surrogatepass")) - (1 << 63)] * len(found)
+        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(trees, pa.int64()), pa.array(pages, pa.int64())], ["host", "subtree", "page"])
 
 
 def templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
-    """(host, subtree): subtrees on at least ``min_pages`` pages and ``min_share`` of all pages of their host."""
+    """(host, subtree): subtrees on at least ``min_pages`` distinct pages and ``min_share`` of all distinct pages of their host."""
     named = pages.select(host(F.col("url")).alias("host"), "html").where("host <> ''")
-    counts = named.mapInArrow(_subtree_rows, "host STRING, subtree LONG, pages LONG").groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= min_pages)
-    sizes = named.groupBy("host").agg(F.count("*").alias("all"))
-    return counts.join(sizes, "host").where(F.col("pages") >= min_share * F.col("all")).select("host", "subtree")
+    counts = named.mapInArrow(_subtree_rows, "host STRING, subtree LONG, page LONG").groupBy("host", "subtree").agg(F.countDistinct("page").alias("pages"))
+    counts = written(counts.where(F.col("pages") >= min_pages), "subtrees")
+    sizes = counts.where("subtree is null").select("host", F.col("pages").alias("all"))
+    return counts.where("subtree is not null").join(sizes, "host").where(F.col("pages") >= min_share * F.col("all")).select("host", "subtree")
 
 
 def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:

@@ -23,3 +23,11 @@ def test_site_template_goes_only_where_it_recurs(spark):
     expected = [(i, f"Own text {i}") for i in range(12)] + [(0, "Own text 0")] + [(50 + i, f"Own text {i}{both}") for i in range(3)] + [(90, f"Own text 90{both}"), (91, ""), (None, "")]
     assert got == sorted(expected, key=str)
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<script>session = {0}</script><a href='?session={0}'></a><div><p>Read our magazine</p></div><article><p>{1}</p></article>"
+    rows = [(i, f"https://a.example/story?session={i}", page.format(i, "Long story")) for i in range(30)]
+    rows += [(100 + i, f"https://a.example/{i}", page.format(i, f"Story {i}")) for i in range(12)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
+    assert got == {i: "Long story" for i in range(30)} | {100 + i: f"Story {i}" for i in range(12)}
