@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinebias.llm.groups import id_groups
 from cinebias.llm.scratch import written
 from cinebias.llm.tokens import WORDS, hashed_tokens, mix, text_blocks
 
@@ -144,11 +145,9 @@ def score(docs: DataFrame, held_out, prior: float = 1000.0, docs_per_group: int
     columns are ignored. With no training rows all words are unknown.
     """
     base = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    n_docs, low, high = base.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1.0, ((high or 0) - (low or 0) + 1) * docs_per_group / max(n_docs, 1))
+    n_docs = base.count()
     slots = min(1 << 16, n_docs // docs_per_slot + 1)
-    group = F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(0)).cast("long")
-    grouped = base.select(group.alias("group"), "doc_id", "held_out", "text")
+    grouped = base.select(id_groups(base, n_docs, docs_per_group).alias("group"), "doc_id", "held_out", "text")
     met = written(grouped.select("group", ~F.col("held_out"), "text").mapInArrow(_group_counts(slots), "slot INT, group LONG, names BINARY, counts BINARY")
                   .groupBy("slot").applyInPandas(_meet, "slot INT, group LONG, names BINARY, counts BINARY, n LONG, types LONG"), "counts")
     n, types = (x or 0 for x in met.agg(F.sum("n"), F.sum("types")).first())

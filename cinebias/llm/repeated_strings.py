@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinebias.llm.groups import id_groups
 from cinebias.llm.scratch import written
 from cinebias.llm.tokens import mix, powers, text_blocks
 
@@ -174,10 +175,9 @@ def remove_repeated(docs: DataFrame, length: int = 400, docs_per_group: int = 50
     if length <= PERIOD:
         raise ValueError(f"length must be over {PERIOD}")
     base = docs.select("doc_id", "text")
-    n, low, high = base.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1.0, ((high or 0) - (low or 0) + 1) * docs_per_group / max(n, 1))
+    n = base.count()
     slots, short = n // docs_per_slot + 1, length - PERIOD + 1
-    grouped = base.select(F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(0)).cast("long").alias("group"), "doc_id", "text")
+    grouped = base.select(id_groups(base, n, docs_per_group).alias("group"), "doc_id", "text")
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
