@@ -4,7 +4,8 @@ A page is read into a tree of elements. Spark counts for each host on how many
 distinct pages the same subtree occurs; subtrees that recur on many pages of the
 host are its template and are deleted. Elements whose role says that they aren't the
 article (menus, footers, forms, adverts, notices, comments) go too, also where a
-site has too few pages to show its template. What is left is joined block by
+site has too few pages to show its template. A form or marked element around the
+article stays, without its controls. What is left is joined block by
 block.
 """
 
@@ -24,7 +25,7 @@ from cinebias.llm.scratch import written
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html li "
                    "main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
-NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas audio video nav footer aside form button select textarea dialog menu".split())
+NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas audio video nav footer aside button select textarea dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
 # Words of class and id attributes that mark something other than the article.
 FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead "
@@ -93,27 +94,55 @@ def parse(html: str | None) -> Element:
     return tree.root
 
 
-def furniture(element: Element, in_article: bool) -> bool:
-    """True if the element's name, role or class says that it isn't article text."""
-    name, attrs = element.name, element.attrs
-    if name in NEVER_TEXT or attrs.get("role", "").lower() in ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-        return True
-    if name == "header":
-        return not in_article
-    if name in ("html", "body", "main", "article"):
+def _never_text(element: Element) -> bool:
+    attrs = element.attrs
+    return element.name in NEVER_TEXT or attrs.get("role", "").lower() in ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true"
+
+
+def _marked(element: Element) -> bool:
+    """True for forms and for elements whose class or id has a word for furniture; both may still wrap the article."""
+    if element.name in ("html", "body", "main", "article"):
         return False
-    marked = any(w.lower() in FURNITURE for key in ("class", "id") if key in attrs for w in _WORD.findall(attrs[key]))
-    return marked and not _holds_article(element)
+    return element.name == "form" or any(w.lower() in FURNITURE for key in ("class", "id") if key in element.attrs for w in _WORD.findall(element.attrs[key]))
+
 
+def wrappers(root: Element) -> set[int]:
+    """The ids of marked elements that hold the article.
 
-def _holds_article(element: Element) -> bool:
-    stack = [element]
+    Without an <article> or <main>, the article is the largest text outside links,
+    where each text belongs to the innermost marked element around it. So many
+    small comments don't outweigh it.
+    """
+    outer: dict[int, int] = {}
+    own, articles = {0: 0}, []
+    stack = [(root, 0)]
     while stack:
-        inner = [x for x in stack.pop().parts if isinstance(x, Element)]
-        if any(x.name in ("article", "main") for x in inner):
-            return True
-        stack += inner
-    return False
+        element, around = stack.pop()
+        if element.name in ("article", "main"):
+            articles.append(around)
+        if _marked(element):
+            outer[id(element)] = around
+            around = id(element)
+        for part in element.parts:
+            if isinstance(part, str):
+                own[around] = own.get(around, 0) + len(part.strip())
+            elif part.name not in ("a", "header") and not _never_text(part):
+                stack.append((part, around))
+    found = set()
+    for around in articles or [max(own, key=own.get)]:
+        while around and around not in found:
+            found.add(around)
+            around = outer[around]
+    return found
+
+
+def furniture(element: Element, in_article: bool, in_form: bool, holders: set[int]) -> bool:
+    """True if the element's name, role or class says that it isn't article text; ``holders`` are the page's wrappers."""
+    if _never_text(element) or element.name == "label" and in_form:
+        return True
+    if element.name == "header":
+        return not in_article
+    return id(element) not in holders and _marked(element)
 
 
 def subtrees(root: Element) -> list[tuple[int, Element]]:
@@ -153,23 +182,24 @@ def article(root: Element, template: set[int]) -> str:
             blocks.append(words)
         line.clear()
 
-    stack: list = [(root, False)]
+    holders = wrappers(root)
+    stack: list = [(root, False, False)]
     while stack:
-        part, inside = stack.pop()
+        part, inside, form = stack.pop()
         if part is None:
             end_block()
         elif isinstance(part, str):
             line.append(part)
         elif part.name == "br":
             line.append(" ")
-        elif id(part) in gone or furniture(part, inside):
+        elif id(part) in gone or furniture(part, inside, form, holders):
             line.append(" ")
         else:
-            inside = inside or part.name in ("article", "main")
+            inside, form = inside or part.name in ("article", "main"), form or part.name == "form"
             if part.name in BLOCKS:
                 end_block()
-                stack.append((None, inside))
-            stack += [(x, inside) for x in reversed(part.parts)]
+                stack.append((None, inside, form))
+            stack += [(x, inside, form) for x in reversed(part.parts)]
     end_block()
     return "\n\n".join(blocks)
 

@@ -13,6 +13,15 @@ def test_article_without_furniture():
     assert article(parse("<p>a < b & c</p>tail"), set()) == "a < b & c\n\ntail"
 
 
+def test_wrappers_of_the_article_stay():
+    form = "<form id=aspnetForm><div class=menu>Home</div><label>Search</label><input><select><option>All</select>{}<button>Go</button></form>"
+    assert article(parse(form.format("<article><p>Long story</p></article>")), set()) == "Long story"
+    assert article(parse(form.format("<div><p>Long story</p></div>")), set()) == "Long story"
+    comments = "<div id=comments>" + "<div class=comment><p>First!</p></div>" * 9 + "</div>"
+    assert article(parse(f"<div class='content no-sidebar'><p>Long story</p><p>End</p>{comments}</div><div class=sidebar>More</div>"), set()) == "Long story\n\nEnd"
+    assert article(parse("<div><p>Long story</p></div><form><p>Name</p></form>"), set()) == "Long story"
+
+
 def test_site_template_goes_only_where_it_recurs(spark):
     body = "<div><p>Own text {0}</p><div><p>Read our magazine</p></div><p>Read our magazine</p></div>"
     rows = [(i, f"https://a.example/{i}", body.format(i), 1) for i in range(12)] + [(50 + i, f"https://b.example/{i}", body.format(i), 1) for i in range(3)]
