@@ -15,7 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +39,15 @@ def sha1_hex(name: str) -> str:
         return ""
 
 
-def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 1000, pages_per_file: int = 2000) -> None:
+def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 1000, pages_per_file: int = 2000, file_bytes: int = 1 << 28) -> None:
     """Write one WARC/1.1 record for each row (page_id, url, html) to files in ``path``.
 
     The payload is the html in UTF-8, empty if null. Of equal payloads of at least
     ``min_shared_bytes`` bytes the one with the largest page_id is a response and
     the rest revisit it. Rows without a page_id are always responses. Repeated rows
-    give repeated records; further columns are ignored.
+    give repeated records; further columns are ignored. Large pages go to files of
+    their own with fewer pages, so that a file has about ``file_bytes`` at most
+    unless a single page is larger.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"), html.alias("html"), F.sha1(html).alias("digest"), F.octet_length(html).alias("size"))
@@ -66,7 +68,13 @@ def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 1000, pa
                    F.when(revisit, F.lit(f"WARC-Profile: {PROFILE}")), "Content-Type: application/http; msgtype=response",
                    F.concat(F.lit("Content-Length: "), F.octet_length(block)), "", block)
     # The text writer stores the strings byte by byte and ends each with the blank lines that end a record.
-    rows.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", pages_per_file).text(path)
+    size = F.coalesce(F.octet_length("html"), F.lit(0)) + F.coalesce(F.octet_length("url"), F.lit(0))
+    largest = pages.agg(F.max(size)).first()[0] or 0
+    low, high = -1, max(1, file_bytes // pages_per_file)
+    while low < largest:
+        part = rows if low < 0 and high >= largest else rows.where((size > low) & (size <= high))
+        part.select(record).write.mode("errorifexists" if low < 0 else "append").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", min(pages_per_file, max(1, file_bytes // high))).text(path)
+        low, high = high, high * 16
 
 
 @dataclass
@@ -114,8 +122,8 @@ def _plain_record(data: bytes, at: int) -> Record | str:
     return record
 
 
-def _member(data: bytes, at: int) -> Record | str:
-    """The record in the gzip member at a position, or why there is none."""
+def _member(data: bytes, at: int) -> list[Record | tuple[int, int, str]] | str:
+    """The records and gaps in the gzip member at a position, each with the member's place, or why there is no record."""
     unzip = zlib.decompressobj(31)
     try:
         plain = unzip.decompress(memoryview(data)[at:])
@@ -123,25 +131,28 @@ def _member(data: bytes, at: int) -> Record | str:
         return f"gzip: {error}"
     if not unzip.eof:
         return "gzip member doesn't end"
-    record = _plain_record(plain, 0)
-    if isinstance(record, Record):
-        if record.end != len(plain):
-            return "gzip member holds more than a record"
-        record.start, record.end = at, len(data) - len(unzip.unused_data)
-    return record
+    end = len(data) - len(unzip.unused_data)
+    found = list(salvage(plain, packed=False))
+    if not any(isinstance(x, Record) for x in found):
+        return found[0][2] if found else "gzip member is empty"
+    return [replace(x, start=at, end=end) if isinstance(x, Record) else (at, end, x[2]) for x in found]
+
 
+def salvage(data: bytes, packed: bool = True) -> Iterator[Record | tuple[int, int, str]]:
+    """All valid records of an archive, and (start, end, reason) for the bytes between them.
 
-def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
-    """All valid records of an archive, and (start, end, reason) for the bytes between them."""
+    Gzip members are unpacked if ``packed``, and may hold any number of records.
+    """
     at, bad, reason = 0, None, ""
     while at < len(data):
-        record = _member(data, at) if data[at:at + 2] == b"\x1f\x8b" else _plain_record(data, at)
-        if isinstance(record, Record):
+        record = _member(data, at) if packed and data[at:at + 2] == b"\x1f\x8b" else _plain_record(data, at)
+        if not isinstance(record, str):
             if bad is not None:
                 yield bad, at, reason
                 bad = None
-            yield record
-            at = record.end
+            found = record if isinstance(record, list) else [record]
+            yield from found
+            at = next(x.end for x in found if isinstance(x, Record))
         else:
             if bad is None:
                 bad, reason = at, record

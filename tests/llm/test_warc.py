@@ -49,3 +49,19 @@ def test_round_trip(spark, tmp_path):
     assert got == expected
     write_archives(pages.limit(0), f"{tmp_path}/b")
     assert read_archives(spark, f"{tmp_path}/b").count() == 0
+
+
+def test_archive_compressed_in_one_piece():
+    """The lost bytes are made up for the test."""
+    record = lambda text: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(text), text)
+    data = gzip.compress(record(b"one") + b"lost" + record(b"two")) + gzip.compress(record(b"three"))
+    found = list(salvage(data))
+    assert [x.block if isinstance(x, Record) else x[2] for x in found] == [b"one", "no version line", b"two", b"three"]
+    assert found[0].start == 0 and found[0].end == found[2].end == found[3].start and found[3].end == len(data)
+
+
+def test_large_pages_get_files_with_fewer_pages(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "https://a.example", str(i) * (5000 if i % 2 else 5)) for i in range(1, 41)], "page_id LONG, url STRING, html STRING").coalesce(1)
+    write_archives(pages, f"{tmp_path}/w", pages_per_file=20, file_bytes=40_000)
+    assert read_archives(spark, f"{tmp_path}/w").where("gap is null").count() == 40
+    assert max(f.stat().st_size for f in (tmp_path / "w").glob("part-*")) < 60_000
