@@ -26,10 +26,11 @@ def components(links: DataFrame) -> DataFrame:
     before = _state(links)
     while before[0]:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        # Written before they are joined, so that Spark can split the links of a node that very many others know.
+        least = written(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         larger = written(larger, "larger")
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        least = written(larger.groupBy("a").agg(F.min("b").alias("m")), "least")
         smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = written(smaller.unionAll(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         after = _state(links)
