@@ -74,3 +74,26 @@ def hashed_tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers(_BASE, n), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * powers(_BASE_INVERSE, n)[starts]
     return mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(offsets, starts, "right") - 1
+
+
+def token_pieces(column: pa.Array, classes: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (hashes, rows) of all tokens of a text column, in text order and for about ``block_bytes`` at a time.
+
+    Long texts are cut between tokens, so memory is bounded whatever a text's length.
+    """
+    for first, data, offsets in text_blocks(column, block_bytes):
+        if len(offsets) > 2 or len(data) <= block_bytes:
+            hashes, rows = hashed_tokens(data, offsets, classes)
+            yield hashes, rows + first
+            continue
+        at = 0
+        while at < len(data):
+            size, cuts = block_bytes, []
+            while not len(cuts) and at + size < len(data):  # more than once if a single token is longer
+                kinds = classes[data[at:at + size + 1]]
+                cuts = np.flatnonzero(kinds[1:] != kinds[:-1])
+                size *= 2
+            stop = at + int(cuts[-1]) + 1 if len(cuts) else len(data)
+            hashes, rows = hashed_tokens(data[at:stop], np.array([0, stop - at]), classes)
+            yield hashes, rows + first
+            at = stop
