@@ -401,6 +401,15 @@ def ingest_archives(spark: SparkSession, base: str) -> DataFrame:
     return job.store.write("rated", rows)
 
 
+def load_releases_from_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings of every zipped or unpacked release in ``folder``, typed and enriched with its titles."""
+    job = Inputs(spark, folder, "load_releases_from_storage")
+    rows, quarantine, missing = releases.stored_ratings(spark, folder, job.scratch)
+    job.store.write("quarantine", quarantine)
+    job.store.write("releases_without_ratings", missing)
+    return job.store.write("rated", rows)
+
+
 def wrangle_archives_to_holdout(spark: SparkSession, base: str) -> DataFrame:
     """Each release's ratings split alone into dev and a 10% validation set with add-back."""
     job = Inputs(spark, base, "wrangle_archives_to_holdout")
