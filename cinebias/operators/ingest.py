@@ -20,6 +20,8 @@ steps finishes the missing ones.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +83,11 @@ def line_statuses(lines: DataFrame, ratings: DataFrame) -> DataFrame:
     return out.select("source_file", "line_no", status.alias("status"), "reason", *typed)
 
 
-def ingest_rating_lines(store: Store, lines: DataFrame, batch_id: str | None = None) -> DataFrame:
-    """Judge a delivery, write its statuses, append its loaded rows; idempotent per batch."""
+def ingest_rating_lines(store: Store, lines: DataFrame, batch_id: str | None = None, by_file: bool = False) -> DataFrame:
+    """Judge a delivery, write its statuses, append its loaded rows; idempotent per batch.
+
+    With ``by_file``, the rows of each delivered file are a batch of their own.
+    """
     if batch_id is None:
         batch_id = "delivery-" + fingerprint(lines, "source_file", "line_no", "line")
     journal = f"ingest/{batch_id}"
@@ -94,9 +99,13 @@ def ingest_rating_lines(store: Store, lines: DataFrame, batch_id: str | None = N
         invalid = statuses.where(F.col("status") == "invalid").select("source_file", "line_no", "reason")
         store.write(quarantine, invalid.join(lines.select("source_file", "line_no", "line"),
                                              ["source_file", "line_no"], "left"))
-    if not store.has_batch("ratings", batch_id):
-        loaded = statuses.where(F.col("status") == "loaded").select(*RATING_FIELDS)
-        store.append_ratings(batch_id, loaded)
+    loaded = statuses.where(F.col("status") == "loaded")
+    if by_file:
+        for row in loaded.select("source_file").distinct().orderBy("source_file").toLocalIterator():
+            name = hashlib.sha1(row["source_file"].encode()).hexdigest()[:16]
+            store.append_ratings(f"{batch_id}-{name}", loaded.where(F.col("source_file") == row["source_file"]).select(*RATING_FIELDS))
+    elif not store.has_batch("ratings", batch_id):
+        store.append_ratings(batch_id, loaded.select(*RATING_FIELDS))
     return statuses.select(*STATUS_COLUMNS)
 
 

@@ -14,10 +14,10 @@ from cinebias.store import Store
 class Inputs:
     """Lazily built inputs of one job over one source folder."""
 
-    def __init__(self, spark: SparkSession, base: str, job: str):
+    def __init__(self, spark: SparkSession, base: str, job: str, workspace: str | None = None):
         self.spark = spark
         self.base = base
-        self.store = Store.for_job(spark, base, job)
+        self.store = Store.for_job(spark, base, job, workspace)
         self._splits: Store | None = None
         self._version: str | None = None
 
@@ -96,11 +96,15 @@ class Inputs:
         catalog = None if "year" in rows.columns else catalog_attributes(self.movies())
         return fit(rows, stages, mu=mu, materialize=self.scratch, catalog=catalog)
 
+    def full_model_path(self, penalties) -> str:
+        """Where the full model of the current ratings and catalog is saved."""
+        tag = "-".join(str(p) for p in penalties)
+        return f"{self.split_store().root}/models/full-{tag}"
+
     def full_model(self, penalties=None) -> EffectsModel:
         """The full model fitted on all usable enriched ratings, saved once per data version."""
         penalties = tuple(penalties or FULL_PENALTIES)
-        tag = "-".join(str(p) for p in penalties)
-        path = f"{self.split_store().root}/models/full-{tag}"
+        path = self.full_model_path(penalties)
         if self.store.written(f"{path}/meta"):
             return EffectsModel.load(self.spark, path)
         model = self.fit(self.usable_ratings(), full_stages(penalties))

@@ -4,7 +4,8 @@ Every function here takes a session and the folder that holds the delivered
 tables (``ratings.parquet``, ``movies.parquet``, ...) and returns the job's
 result as a DataFrame.  Jobs that must leave a table behind write it under
 the shared folder named by ``spark.checkpoint.dir`` first and return the
-written rows.
+written rows.  Jobs that take a ``workspace`` and are given the same name work
+on the same ratings and catalog: what one appends, the next one fits.
 """
 
 from __future__ import annotations
@@ -121,12 +122,13 @@ def model_genre_effects(spark: SparkSession, base: str) -> DataFrame:
     return _effects_job(spark, base, "model_genre_effects", fx.PRESETS[6][1])
 
 
-def fit_full_model(spark: SparkSession, base: str, penalties: Sequence[float] | None = None) -> DataFrame:
+def fit_full_model(spark: SparkSession, base: str, penalties: Sequence[float] | None = None,
+                   workspace: str | None = None) -> DataFrame:
     """Fit the full model on all usable ratings and save it as a model version.
 
     ``penalties`` are those of the movie, user, year and genre effects; by default the tuned ones.
     """
-    job = Inputs(spark, base, "fit_full_model")
+    job = Inputs(spark, base, "fit_full_model", workspace)
     return job.full_model(penalties).effect_rows()
 
 
@@ -373,15 +375,15 @@ def scan_movies(spark: SparkSession, base: str) -> DataFrame:
     return scan_movie_lines(Inputs(spark, base, "scan_movies").store.source("movie_lines"))
 
 
-def ingest_rating_lines(spark: SparkSession, base: str) -> DataFrame:
+def ingest_rating_lines(spark: SparkSession, base: str, workspace: str | None = None) -> DataFrame:
     """Judge the delivered rating lines and append the new ratings; idempotent."""
-    job = Inputs(spark, base, "ingest_rating_lines")
+    job = Inputs(spark, base, "ingest_rating_lines", workspace)
     return ingest.ingest_rating_lines(job.store, job.store.source("rating_lines"))
 
 
-def ingest_movie_lines(spark: SparkSession, base: str) -> DataFrame:
+def ingest_movie_lines(spark: SparkSession, base: str, workspace: str | None = None) -> DataFrame:
     """Upsert the catalog from the dump, last line per id winning; idempotent."""
-    job = Inputs(spark, base, "ingest_movie_lines")
+    job = Inputs(spark, base, "ingest_movie_lines", workspace)
     return ingest.ingest_movie_lines(job.store, job.store.source("movie_lines"))
 
 

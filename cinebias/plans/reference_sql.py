@@ -448,6 +448,12 @@ SELECT j.source_file, j.line_no,
 FROM judged j LEFT JOIN loads l ON l.source_file = j.source_file AND l.line_no = j.line_no
 """)
 
+INCREMENTAL_EFFECTS_REFRESH = ("WITH statuses AS (" + INGEST_RATING_LINES + """),
+all_ratings AS (
+  SELECT user_id, movie_id, rating, ts FROM ratings
+  UNION ALL SELECT user_id, movie_id, rating, ts FROM statuses WHERE status = 'loaded'
+),""" + RATED_CTE.replace("FROM ratings r", "FROM all_ratings r") + ",\n" + _effects_cte("usable", (4.9, 4.9, 0.0, 35.0)) + "\n" + _effect_rows(4))
+
 RECOMMENDATION_HIT_RATE = ("WITH recs AS (" + RECOMMEND_ALL_USERS + "), statuses AS (" + INGEST_RATING_LINES + """),
 loaded AS (SELECT * FROM statuses WHERE status = 'loaded'),
 per_rank AS (

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinebias.operators import ingest, recommend
+from cinebias.operators.effects import FULL_PENALTIES
+from cinebias.operators.incremental import EffectSums
 from cinebias.plans.common import Inputs
 
 
@@ -33,3 +35,20 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
                                        materialize=job.scratch)
         store.write(name, recs)
     return model.effect_rows()
+
+
+def incremental_effects_refresh(spark: SparkSession, base: str, workspace: str | None = None) -> DataFrame:
+    """Append the delivered ratings, file by file, and fold each batch into the saved full model.
+
+    Returns the new model's effect rows.  Batches that other jobs of the workspace
+    have appended are folded in too.  A rerun after a stop goes on where it stopped.
+    """
+    job = Inputs(spark, base, "incremental_effects_refresh", workspace)
+    sums = EffectSums(job.store, FULL_PENALTIES)
+    sums.catch_up()
+    ingest.ingest_rating_lines(job.store, job.store.source("rating_lines"), by_file=True)
+    sums.catch_up()
+    path = job.full_model_path(FULL_PENALTIES)
+    if not job.store.written(f"{path}/meta"):
+        sums.model().save(path, extra={"penalties": list(FULL_PENALTIES)})
+    return job.full_model().effect_rows()

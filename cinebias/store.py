@@ -21,6 +21,7 @@ import hashlib
 import os
 import re
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,32 +40,39 @@ def location(path: str) -> str:
 class Store:
     """Source tables plus a writable folder for a job's results."""
 
-    def __init__(self, spark: SparkSession, base: str, root: str):
+    def __init__(self, spark: SparkSession, base: str, root: str, tables: str = "tables"):
         self.spark = spark
         self.base = base.rstrip("/")
         self.root = root.rstrip("/")
+        self._tables = tables
         self._scratch = f"{self.root}/scratch/{uuid.uuid4().hex}"
         self._scratch_seq = 0
 
     @classmethod
-    def for_job(cls, spark: SparkSession, base: str, job: str) -> "Store":
+    def for_job(cls, spark: SparkSession, base: str, job: str, workspace: str | None = None) -> "Store":
         """A store for one job over one source folder, under the shared folder.
 
+        Jobs in one ``workspace`` see the ratings and catalogs that any of them
+        commits; each keeps its own result tables.  Without one, a job is alone.
+
         The library version is part of the path, so a new version never
         reads tables, journals or models written by an older one.
         """
         digest = hashlib.sha1(location(base).encode()).hexdigest()[:12]
-        return cls(spark, base, f"{shared_dir(spark)}/cinebias/v{__version__}/{digest}/{job}")
+        root = f"{shared_dir(spark)}/cinebias/v{__version__}/{digest}"
+        if workspace:
+            return cls(spark, base, f"{root}/workspaces/{workspace}", f"tables/{job}")
+        return cls(spark, base, f"{root}/{job}")
 
     # ----------------------------------------------------------- sources
     def source(self, name: str) -> DataFrame:
         """A delivered table exactly as stored."""
         return read_source(self.spark, self.base, name)
 
-    def ratings(self) -> DataFrame:
-        """The ratings table: delivered rows plus every committed appended batch."""
+    def ratings(self, batches: Collection[str] | None = None) -> DataFrame:
+        """The ratings table: delivered rows plus every committed appended batch, or only the named ones."""
         frame = self.source("ratings")
-        paths = self._logged_paths("ratings")
+        paths = [path for name, path in self._logged("ratings").items() if batches is None or name in batches]
         if paths:
             frame = frame.unionByName(self.spark.read.parquet(*paths).select(frame.columns))
         return frame
@@ -94,7 +102,7 @@ class Store:
 
     # ----------------------------------------------------------- writing
     def path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+        return f"{self.root}/{self._tables}/{name}"
 
     def written(self, path: str) -> bool:
         """True when Spark committed a write to ``path``."""
@@ -140,6 +148,14 @@ class Store:
     def has_batch(self, kind: str, batch_id: str) -> bool:
         return batch_id in self._logged(kind)
 
+    def batches(self, kind: str) -> dict[str, str]:
+        """The committed batches or versions of a kind, oldest first, and where each is."""
+        return self._logged(kind)
+
+    def commit(self, kind: str, path: str, batch_id: str, rows: DataFrame) -> None:
+        """Write ``rows`` to ``path`` and log them as a batch or version, once per id."""
+        self._commit(kind, path, batch_id, rows)
+
     def _commit(self, kind: str, path: str, batch_id: str, rows: DataFrame) -> None:
         if batch_id in self._logged(kind):
             return
