@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinebias.operators import effects as fx
-from cinebias.operators import (evaluation, explore, ingest, joint, monitor, quality, recommend,
-                                releases, splits, tuning)
+from cinebias.operators import (backtest, evaluation, explore, ingest, joint, monitor, quality, recommend,
+                                releases, splits, taste, tuning)
 from cinebias.operators.enrich import catalog_attributes, movie_years
 from cinebias.plans.common import Inputs
 from cinebias.sources import archives
@@ -197,6 +197,12 @@ def validate_item_user_model(spark: SparkSession, base: str) -> DataFrame:
     return job.store.write("validation_result", evaluation.model_rmse(model, job.validation()))
 
 
+def backtest_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """The full model's error in each calendar year, fitted on all earlier ratings alone."""
+    job = Inputs(spark, base, "backtest_by_year")
+    return backtest.backtest_by_year(job.ratings(), catalog_attributes(job.movies()), materialize=job.scratch)
+
+
 def _valid_delivered(job: Inputs) -> DataFrame:
     """Valid delivered rating lines with their movie's year and genres."""
     lines = ingest.valid_lines(job.store.source("rating_lines"))
@@ -339,6 +345,13 @@ def recommend_all_users_full_model(spark: SparkSession, base: str) -> DataFrame:
     return job.store.write("recommendations", _all_users(job, job.full_model()))
 
 
+def recommend_by_user_taste(spark: SparkSession, base: str) -> DataFrame:
+    """Five unseen movies for every user by the full model and their own taste in genres, written as a table."""
+    job = Inputs(spark, base, "recommend_by_user_taste")
+    recs = taste.recommend_by_taste(job.full_model(), job.ratings(), job.movies(), materialize=job.scratch)
+    return job.store.write("recommendations", recs)
+
+
 def serve_rec_requests(spark: SparkSession, base: str) -> DataFrame:
     """Each stored request answered with its user's five recommendations; others reported."""
     job = Inputs(spark, base, "serve_rec_requests")

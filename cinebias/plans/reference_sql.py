@@ -411,6 +411,51 @@ attrs AS (SELECT movie_id, genres, nullif(regexp_extract(title, '\(([0-9]{4})\)'
        LEFT JOIN fx_3 y ON y.k IS NOT DISTINCT FROM a.year
        LEFT JOIN fx_4 g ON g.k IS NOT DISTINCT FROM a.genres""")
 
+RECOMMEND_BY_USER_TASTE = "WITH " + _FULL_MODEL_CTE + r""",
+attrs AS (SELECT movie_id, genres, nullif(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS year FROM movies),
+parts AS (
+  SELECT m.k AS movie_id, a.genres, mu.mu + m.e + y.e + g.e AS part
+  FROM fx_1 m CROSS JOIN fx_mu mu LEFT JOIN attrs a ON a.movie_id = m.k
+  JOIN fx_3 y ON y.k IS NOT DISTINCT FROM a.year JOIN fx_4 g ON g.k IS NOT DISTINCT FROM a.genres
+),
+tastes AS (
+  SELECT r.user_id, r.genres, sum(r.rating - p.part - u.e) / (count(*) + 35) AS taste
+  FROM usable r JOIN parts p ON p.movie_id = r.movie_id JOIN fx_2 u ON u.k = r.user_id GROUP BY r.user_id, r.genres
+),
+cand AS (
+  SELECT u.k AS user_id, p.movie_id, p.part + u.e + coalesce(t.taste, 0) AS prediction
+  FROM fx_2 u CROSS JOIN parts p LEFT JOIN tastes t ON t.user_id = u.k AND t.genres IS NOT DISTINCT FROM p.genres
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.k AND r.movie_id = p.movie_id)
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id) AS INTEGER) AS rank FROM cand)
+SELECT r.user_id, r.rank, r.movie_id, mv.title, r.prediction
+FROM ranked r LEFT JOIN movies mv ON mv.movie_id = r.movie_id WHERE r.rank <= 5
+"""
+
+BACKTEST_BY_YEAR = "WITH " + RATED_CTE + """,
+dated AS (SELECT *, year(make_timestamp(ts * 1000000)) AS y FROM usable WHERE ts BETWEEN -62135596800 AND 253402300799),
+tests AS (SELECT DISTINCT y AS t FROM dated WHERE y > (SELECT min(y) FROM dated)),
+earlier AS (SELECT t, d.* FROM tests JOIN dated d ON d.y < t),
+mu AS (SELECT t, avg(rating) AS mu, count(*) AS n FROM earlier GROUP BY t),
+e1 AS (SELECT t, movie_id, sum(rating - mu) / (count(*) + 4.9) AS e FROM earlier JOIN mu USING (t) GROUP BY t, movie_id),
+r1 AS (SELECT d.*, rating - mu - e AS x FROM earlier d JOIN mu USING (t) JOIN e1 USING (t, movie_id)),
+e2 AS (SELECT t, user_id, sum(x) / (count(*) + 4.9) AS e FROM r1 GROUP BY t, user_id),
+r2 AS (SELECT d.* EXCLUDE (x), x - e AS x FROM r1 d JOIN e2 USING (t, user_id)),
+e3 AS (SELECT t, year, avg(x) AS e FROM r2 GROUP BY t, year),
+r3 AS (SELECT d.* EXCLUDE (x), x - e AS x FROM r2 d JOIN e3 ON e3.t = d.t AND e3.year IS NOT DISTINCT FROM d.year),
+e4 AS (SELECT t, genres, sum(x) / (count(*) + 35) AS e FROM r3 GROUP BY t, genres),
+scored AS (
+  SELECT d.y, d.rating, mu.mu, mu.mu + e1.e + e2.e + e3.e + e4.e AS p
+  FROM dated d JOIN mu ON mu.t = d.y
+  LEFT JOIN e1 ON e1.t = d.y AND e1.movie_id = d.movie_id LEFT JOIN e2 ON e2.t = d.y AND e2.user_id = d.user_id
+  LEFT JOIN e3 ON e3.t = d.y AND e3.year IS NOT DISTINCT FROM d.year
+  LEFT JOIN e4 ON e4.t = d.y AND e4.genres IS NOT DISTINCT FROM d.genres
+)
+SELECT CAST(s.y AS INTEGER) AS test_year, any_value(mu.n) AS n_train, count(*) AS n_test, count(p) AS n_scored,
+       sqrt(avg((rating - p) ** 2)) AS rmse, sqrt(avg((rating - s.mu) ** 2) FILTER (p IS NOT NULL)) AS rmse_mean
+FROM scored s JOIN mu ON mu.t = s.y GROUP BY s.y
+"""
+
 SERVE_REC_REQUESTS = ("WITH recs AS (" + RECOMMEND_ALL_USERS + """)
 SELECT q.request_id, q.requested_at, q.user_id, r.rank, r.movie_id, r.title, r.prediction
 FROM rec_requests q JOIN recs r ON r.user_id = q.user_id

@@ -46,6 +46,8 @@ CASES = {
     "recommend_for_user_as_written": "RECOMMEND_FOR_USER_AS_WRITTEN",
     "recommend_all_users": "RECOMMEND_ALL_USERS",
     "recommend_all_users_full_model": "RECOMMEND_ALL_USERS_FULL_MODEL",
+    "recommend_by_user_taste": "RECOMMEND_BY_USER_TASTE",
+    "backtest_by_year": "BACKTEST_BY_YEAR",
     "serve_rec_requests": "SERVE_REC_REQUESTS",
     "recommend_for_new_users": "RECOMMEND_FOR_NEW_USERS",
     "recommendation_hit_rate": "RECOMMENDATION_HIT_RATE",
@@ -68,7 +70,8 @@ def test_small_tables(spark, sf_small, name):
                                   "model_genre_effects", "model_leaderboard", "genre_profile",
                                   "recommend_all_users", "ingest_rating_lines", "ingest_movie_lines",
                                   "rating_quality_report", "resolve_repeat_ratings", "scan_ratings",
-                                  "scan_movies", "predict_ratings", "catalog_duplicate_ids"])
+                                  "scan_movies", "predict_ratings", "catalog_duplicate_ids",
+                                  "recommend_by_user_taste", "backtest_by_year"])
 def test_odd_tables(spark, sf_odd, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     frame = getattr(jobs, name)(spark, sf_odd)
