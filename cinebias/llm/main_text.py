@@ -1,8 +1,9 @@
 """The main text of web pages: site templates and page furniture removed.
 
 A page is read into a tree of elements. Spark counts for each host on how many
-distinct pages the same subtree occurs; subtrees that recur on many pages of the
-host are its template and are deleted. Elements whose role says that they aren't the
+distinct pages the same subtree occurs; whole blocks that recur on many pages of the
+host are its template and are deleted. What stands inside an <article> or <main> is
+never template, however often it recurs. Elements whose role says that they aren't the
 article (menus, footers, forms, adverts, notices, comments) go too, also where a
 site has too few pages to show its template. A form or marked element around the
 article stays, without its controls. What is left is joined block by
@@ -25,6 +26,8 @@ from cinebias.llm.scratch import written
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html li "
                    "main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
+# What may be a site's template: whole blocks, but no heading by itself.
+TEMPLATE = BLOCKS - set("html h1 h2 h3 h4 h5 h6".split())
 NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas audio video nav footer aside button select textarea dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
 # Words of class and id attributes that mark something other than the article.
@@ -146,15 +149,16 @@ def furniture(element: Element, in_article: bool, in_form: bool, holders: set[in
 
 
 def subtrees(root: Element) -> list[tuple[int, Element]]:
-    """Every subtree that holds text, with a hash of its names, classes and text."""
+    """Every block outside an <article> or <main> that holds text, with a hash of its names, classes and text."""
     done: dict[int, int] = {}
-    order, stack = [], [root]
+    order, stack = [], [(root, False)]
     while stack:
-        element = stack.pop()
-        order.append(element)
-        stack += [x for x in element.parts if isinstance(x, Element)]
+        element, inside = stack.pop()
+        order.append((element, inside))
+        inside = inside or element.name in ("article", "main")
+        stack += [(x, inside) for x in element.parts if isinstance(x, Element)]
     text = set()
-    for element in reversed(order):
+    for element, _ in reversed(order):
         digest = xxhash.xxh64(f"{element.name} {element.attrs.get('class', '')}")
         for part in element.parts:
             if isinstance(part, str):
@@ -167,7 +171,7 @@ def subtrees(root: Element) -> list[tuple[int, Element]]:
                 if id(part) in text:
                     text.add(id(element))
         done[id(element)] = digest.intdigest()
-    return [(done[id(e)] - (1 << 63), e) for e in order if id(e) in text and e.name not in ("#page", "html", "body")]
+    return [(done[id(e)] - (1 << 63), e) for e, inside in order if id(e) in text and not inside and e.name in TEMPLATE]
 
 
 def article(root: Element, template: set[int]) -> str:
@@ -226,7 +230,7 @@ def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(trees, pa.int64()), pa.array(pages, pa.int64())], ["host", "subtree", "page"])
 
 
-def templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
+def templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
     """(host, subtree): subtrees on at least ``min_pages`` distinct pages and ``min_share`` of all distinct pages of their host."""
     named = pages.select(host(F.col("url")).alias("host"), "html").where("host <> ''")
     counts = named.mapInArrow(_subtree_rows, "host STRING, subtree LONG, page LONG").groupBy("host", "subtree").agg(F.countDistinct("page").alias("pages"))
@@ -235,7 +239,7 @@ def templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) ->
     return counts.where("subtree is not null").join(sizes, "host").where(F.col("pages") >= min_share * F.col("all")).select("host", "subtree")
 
 
-def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
     """page_id, url and ``text`` of every page.
 
     A null or empty page has an empty text. Pages without a host have no template.

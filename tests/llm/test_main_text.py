@@ -1,4 +1,6 @@
-from cinebias.llm.main_text import article, main_text, parse
+import random
+
+from cinebias.llm.main_text import article, main_text, parse, subtrees, templates
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
 <body class="with-sidebar"><header>Site</header><nav><ul><li><a href=/>Home</a></ul></nav><div class="page has-sidebar"><article><header><h1>A &amp; B</h1></header>
@@ -40,3 +42,29 @@ def test_copies_of_a_page_are_no_template(spark):
     rows += [(100 + i, f"https://a.example/{i}", page.format(i, f"Story {i}")) for i in range(12)]
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
     assert got == {i: "Long story" for i in range(30)} | {100 + i: f"Story {i}" for i in range(12)}
+
+
+def test_recurring_words_of_an_article_stay(spark):
+    page = "<div><p>{2}</p></div><article><h2>Introduction</h2><p>Part {0} was <i>not</i> approved by council {0}.</p><h2>References</h2><p>None.</p></article>"
+    loose = "<div><p>{2}</p></div><div><h2>Introduction</h2><p>Part {0} was <i>not</i> approved by council {0}.</p><h2>References</h2></div>"
+    # A host with three layouts, each with a menu of its own.
+    rows = [(i, f"https://{h}.example/{i}", html.format(i, h, f"Home News Sports {i % 3}")) for h, html in (("a", page), ("b", loose)) for i in range(36)]
+    got = {(r.url[8], r.page_id): r.text for r in main_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
+    text = "Introduction\n\nPart {0} was not approved by council {0}.\n\nReferences"
+    assert got == {("a", i): text.format(i) + "\n\nNone." for i in range(36)} | {("b", i): text.format(i) for i in range(36)}
+
+
+def test_template_counts_match_brute_force(spark):
+    rng = random.Random(6)
+    block = lambda i: rng.choice([f"<div><p>Block {i}</p></div>", f"<p>Block {i}</p>", f"<h2>Block {i}</h2>"])
+    blocks = [block(i) for i in range(12)]
+    pages = [(i, f"http://{rng.choice('ab')}.example/", f"<p>Own {i // 2}</p>" + "".join(rng.sample(blocks, rng.randrange(6)))) for i in range(120)]
+    seen, sizes = {}, {}
+    for _, url, html in pages:
+        text = article(parse(html), set())
+        sizes.setdefault(url[7], set()).add(text)
+        for subtree, _ in subtrees(parse(html)):
+            seen.setdefault((url[7] + ".example", subtree), set()).add(text)
+    expected = {k for k, texts in seen.items() if len(texts) >= 10 and len(texts) >= 0.2 * len(sizes[k[0][0]])}
+    got = templates(spark.createDataFrame(pages, "page_id LONG, url STRING, html STRING"), min_share=0.2).collect()
+    assert {tuple(r) for r in got} == expected and expected
