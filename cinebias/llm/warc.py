@@ -27,6 +27,7 @@ from cinebias.session import shared_dir
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_PIECE = 1 << 14
 _END = b"\r\n\r\n"
 
 
@@ -124,15 +125,17 @@ def _plain_record(data: bytes, at: int) -> Record | str:
 
 def _member(data: bytes, at: int) -> list[Record | tuple[int, int, str]] | str:
     """The records and gaps in the gzip member at a position, each with the member's place, or why there is no record."""
-    unzip = zlib.decompressobj(31)
+    unzip, view, end, plain = zlib.decompressobj(31), memoryview(data), at, []
     try:
-        plain = unzip.decompress(memoryview(data)[at:])
+        while not unzip.eof and end < len(data):  # in pieces, as the unzipper copies what follows the member
+            plain.append(unzip.decompress(view[end:end + _PIECE]))
+            end = min(len(data), end + _PIECE)
     except zlib.error as error:
         return f"gzip: {error}"
     if not unzip.eof:
         return "gzip member doesn't end"
-    end = len(data) - len(unzip.unused_data)
-    found = list(salvage(plain, packed=False))
+    end -= len(unzip.unused_data)
+    found = list(salvage(b"".join(plain), packed=False))
     if not any(isinstance(x, Record) for x in found):
         return found[0][2] if found else "gzip member is empty"
     return [replace(x, start=at, end=end) if isinstance(x, Record) else (at, end, x[2]) for x in found]

@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,13 @@ def test_large_pages_get_files_with_fewer_pages(spark, tmp_path):
     write_archives(pages, f"{tmp_path}/w", pages_per_file=20, file_bytes=40_000)
     assert read_archives(spark, f"{tmp_path}/w").where("gap is null").count() == 40
     assert max(f.stat().st_size for f in (tmp_path / "w").glob("part-*")) < 60_000
+
+
+def test_reading_packed_members_takes_time_in_proportion():
+    """Made-up members, each with one record; the largest archives hold very many."""
+    record = gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2000\r\n\r\n" + random.Random(1).randbytes(2000) + b"\r\n\r\n")
+    started = time.process_time()
+    assert sum(isinstance(x, Record) for x in salvage(record * 2000)) == 2000
+    few = time.process_time() - started
+    assert sum(isinstance(x, Record) for x in salvage(record * 16000)) == 16000
+    assert time.process_time() - started - few < 8 * 3 * few
