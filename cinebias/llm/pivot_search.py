@@ -6,112 +6,146 @@ its inner product from above. Candidates are scored in the order of that bound,
 best first, until no bound left can reach the k-th best score. Nothing is
 estimated: the result is that of comparing every pair.
 
-Queries and candidates meet in blocks of bounded size, each pair of blocks in a
-task of its own; only the best k of each block go on.
+Vectors are stored by their nearest pivot, so those read together are close. Their
+common range of distances bounds all of them at once, and queries that can't gain
+from them skip them. Queries go to the vectors in parts of bounded size; the
+vectors themselves are never copied.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinebias.llm.scratch import written
 
-LARGEST = 1 << 28
+_NONE = np.iinfo(np.int64).min  # the score of a place that is still free
+_ROUNDING = 1e-12  # keeps bounds above the true products
 
 
 def whole_steps(vector: Column, steps: int = 64) -> Column:
-    """Each component x as floor(steps * x); null if a component is null, not finite or too large to multiply."""
-    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * steps))
-    fine = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) * steps < LARGEST, F.lit(False)))
-    return F.when(fine, scaled)
-
-
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point_ids: np.ndarray, pivots: np.ndarray, k: int,
-                  at_once: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query id, point id, score) of each query's k best points but itself, equal scores by smaller id."""
-    order = np.argsort(point_ids, kind="stable")
-    points, point_ids = points[order], point_ids[order]
-    n = len(points)
-    exact = np.abs(queries).max(initial=0) * np.abs(points).max(initial=0) * points.shape[1] < 2.0**52
-    kind = np.float64 if exact else np.int64
-    queries, points, pivots = queries.astype(kind), points.astype(kind), pivots.astype(float)
-    to_pivots = lambda x: np.sqrt(((x[:, None, :] - pivots[None]) ** 2).sum(2)).astype(np.float32)
-    point_table = np.concatenate([to_pivots(points[i:i + 4096]) for i in range(0, n, 4096)]).T.copy()
-    lengths = (points.astype(float) ** 2).sum(1)
-    found: list[tuple] = []
-    for at in range(0, len(queries), at_once):
-        part, ids = queries[at:at + at_once], query_ids[at:at + at_once]
-        least = np.zeros((len(part), n), np.float32)
-        for own, theirs in zip(to_pivots(part).T, point_table):
-            np.maximum(least, np.abs(own[:, None] - theirs), out=least)
-        square = (part.astype(float) ** 2).sum(1)[:, None]
-        # The pivot distances are rounded; the margin keeps the bound above the true product.
-        bound = (square + lengths - (np.maximum(least * (1 - 1e-5) - 1e-3, 0)).astype(float) ** 2) / 2 + 1
-        first = min(n, 8 * k + 1)
-        leading = np.argpartition(-bound, first - 1, axis=1)[:, :first] if first < n else np.tile(np.arange(n), (len(part), 1))
-        scores = np.einsum("qd,qcd->qc", part, points[leading])
-        scores[point_ids[leading] == ids[:, None]] = -LARGEST * LARGEST
-        reached = np.partition(scores, first - k - 1, axis=1)[:, first - k - 1] if first > k else np.full(len(part), -np.inf)
-        open_ = bound >= reached[:, None].astype(float)
-        everything = part @ points.T if open_.mean() > 0.05 else None
-        for q in range(len(part)):
-            left = np.flatnonzero(open_[q] & (point_ids != ids[q]))
-            score = everything[q, left] if everything is not None else points[left] @ part[q]
-            if len(left) > k:
-                cut = np.partition(score, len(left) - k)[len(left) - k]
-                keep = score >= cut
-                left, score = left[keep], score[keep]
-            top = np.lexsort((left, -score))[:k]
-            found.append((np.full(len(top), ids[q]), point_ids[left[top]], score[top].astype(np.int64)))
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def top_products(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 8, block: int = 1 << 14) -> DataFrame:
+    """Each component x as floor(steps * x); null if a component is null or not finite."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * steps)))
+
+
+def _table(lists, width: int) -> np.ndarray:
+    """Vectors as rows of a table; missing components are 0."""
+    out = np.zeros((len(lists), width), np.int64)
+    for i, x in enumerate(lists):
+        out[i, :len(x)] = x
+    return out
+
+
+def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The distance of every point (rows) to every pivot."""
+    out = np.empty((len(points), len(pivots)))
+    for i, pivot in enumerate(pivots.astype(float)):
+        out[:, i] = np.sqrt(((points - pivot) ** 2).sum(1))
+    return out
+
+
+class Best:
+    """The k best points of every query so far, equal scores by smaller id."""
+
+    def __init__(self, queries: np.ndarray, ids: np.ndarray, pivots: np.ndarray, k: int):
+        self.queries, self.ids, self.pivots, self.k = queries, ids, pivots, k
+        self.places, self.squares = _distances(queries, pivots), (queries.astype(float) ** 2).sum(1)
+        self.found, self.scores = np.zeros((len(ids), k), np.int64), np.full((len(ids), k), _NONE)
+
+    def _bounds(self, own: np.ndarray, gaps: np.ndarray, squares) -> np.ndarray:
+        """The largest products of queries with points of these squared lengths, at least ``gaps`` away."""
+        size = self.squares[own] + squares
+        gaps = np.maximum(gaps - _ROUNDING * (np.sqrt(size) + self.places.max(initial=0)), 0)
+        return (size - gaps ** 2) / 2 + _ROUNDING * size + 1
+
+    def _keep(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        ids, scores = np.concatenate([self.found[query], ids]), np.concatenate([self.scores[query], scores])
+        if len(ids) > 4 * self.k:
+            high = scores >= np.partition(scores, len(scores) - self.k)[len(scores) - self.k]
+            ids, scores = ids[high], scores[high]
+        top = np.lexsort((ids, ~scores))[:self.k]
+        self.found[query], self.scores[query] = ids[top], scores[top]
+
+    def add(self, points: np.ndarray, ids: np.ndarray, at_once: int = 64) -> None:
+        """Compare the queries with more points."""
+        places, squares = _distances(points, self.pivots), (points.astype(float) ** 2).sum(1)
+        apart = np.maximum(self.places - places.max(0), places.min(0) - self.places).max(1, initial=0)
+        open_ = np.flatnonzero(self._bounds(slice(None), apart, squares.max()) >= self.scores[:, -1])
+        exact = np.abs(self.queries).max(initial=0) * float(np.abs(points).max(initial=0)) * points.shape[1] < 2.0**52
+        kind = np.float64 if exact else np.int64  # products of floating-point tables are much faster
+        rows = points.astype(kind)
+        for at in range(0, len(open_), at_once):
+            own = open_[at:at + at_once]
+            gaps = np.zeros((len(own), len(points)))
+            for i in range(len(self.pivots)):
+                np.maximum(gaps, np.abs(self.places[own, i, None] - places[:, i]), out=gaps)
+            bounds = self._bounds(own[:, None], gaps, squares)
+            first = min(len(points), 4 * self.k)
+            leading = np.argpartition(-bounds, first - 1, axis=1)[:, :first]
+            for query, some in zip(own, leading):
+                some = some[ids[some] != self.ids[query]]
+                self._keep(query, ids[some], (rows[some] @ self.queries[query].astype(kind)).astype(np.int64))
+            np.put_along_axis(bounds, leading, -np.inf, axis=1)
+            left = bounds >= self.scores[own, -1, None]
+            everything = self.queries[own].astype(kind) @ rows.T if left.mean() > 0.05 else None
+            for i, query in enumerate(own):
+                some = np.flatnonzero(left[i] & (ids != self.ids[query]))
+                scores = rows[some] @ self.queries[query].astype(kind) if everything is None else everything[i, some]
+                high = scores >= self.scores[query, -1]
+                self._keep(query, ids[some[high]], scores[high].astype(np.int64))
+
+
+def top_products(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 8, block: int = 1 << 13) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` best vectors for each query but itself.
 
     ``vectors`` has vec_id and ``vector``, whole numbers; ``is_query`` tells which
     rows are queries. Equal scores are ordered by vec_id. Rows with a null vec_id or
     vector take no part. If an id repeats, its smallest vector counts. Where
     lengths differ, missing components are 0. Queries without another vector
-    return no row.
+    return no row. Vectors whose products could exceed a 64-bit integer are an
+    error. ``block`` queries are compared with as many vectors at once.
     """
+    spark = vectors.sparkSession
     rows = written(vectors.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-    n, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    queries = rows.where(is_query)
-    n_queries = queries.count()
-    schema = "query_id LONG, vec_id LONG, score LONG"
-    if not n or not n_queries:
-        return rows.sparkSession.createDataFrame([], "query_id LONG, rank INT, vec_id LONG, score LONG")
-    chosen = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
-    width = max(width, 1)
-
-    def table(lists) -> np.ndarray:
-        out = np.zeros((len(lists), width), np.int64)
-        for i, x in enumerate(lists):
-            out[i, :len(x)] = x
-        return out
-
-    places = table(chosen)
-    query_blocks, point_blocks = ceil(n_queries / (block // 4)), ceil(n / block)
-    within = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = queries.select(within(query_blocks).alias("q"), every(point_blocks).alias("p"), "vec_id", "vector")
-    right = rows.select(every(query_blocks).alias("q"), within(point_blocks).alias("p"), "vec_id", "vector")
-
-    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if a.empty or b.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        best = best_in_block(table(a["vector"]), a["vec_id"].to_numpy(), table(b["vector"]), b["vec_id"].to_numpy(), places, k)
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), best)))
-
-    best = left.groupBy("q", "p").cogroup(right.groupBy("q", "p")).applyInPandas(compare, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    width, high, low = rows.agg(F.max(F.size("vector")), F.max(F.array_max("vector")), F.min(F.array_min("vector"))).first()
+    width = max(width or 0, 1)
+    if width * max(high or 0, -(low or 0)) ** 2 >= 1 << 62:
+        raise ValueError("vectors are too large for exact products")
+    places = _table([r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()], width)
+
+    @F.pandas_udf("int")
+    def nearest(vector: pd.Series) -> pd.Series:
+        return pd.Series(_distances(_table(vector, width), places).argmin(1), dtype="int32")
+
+    near = written(rows.withColumn("pivot", nearest("vector")).repartitionByRange("pivot", "vec_id").sortWithinPartitions("pivot").drop("pivot"), "by-pivot")
+
+    def compared(ids: list[int], queries: np.ndarray) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = Best(queries, np.array(ids, np.int64), places, k)
+            for batch in batches:
+                for at in range(0, batch.num_rows, block):
+                    part = batch.slice(at, block)
+                    best.add(_table(part.column(1).to_numpy(zero_copy_only=False), width), part.column(0).to_numpy())
+            query, rank = np.nonzero(best.scores != _NONE)
+            yield pa.record_batch([pa.array(best.ids[query]), pa.array(best.found[query, rank]), pa.array(best.scores[query, rank])], ["query_id", "vec_id", "score"])
+
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = near.mapInArrow(run, "query_id LONG, vec_id LONG, score LONG").withColumn("rank", F.row_number().over(order))
+        return written(found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"), "best")
+
+    out, ids, queries = spark.createDataFrame([], "query_id LONG, rank INT, vec_id LONG, score LONG"), [], []
+    for row in near.where(is_query).toLocalIterator():
+        ids.append(row["vec_id"])
+        queries.append(row["vector"])
+        if len(ids) == block:
+            out, ids, queries = out.unionByName(compared(ids, _table(queries, width))), [], []
+    return out.unionByName(compared(ids, _table(queries, width))) if ids else out
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
