@@ -21,19 +21,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cinebias.llm.scratch import written
-from cinebias.llm.tokens import WORDS_AND_MARKS, hashed_tokens, mix, text_blocks
+from cinebias.llm.tokens import WORDS_AND_MARKS, mix, token_pieces
 
 BUCKET_BITS = 20
 
 
-def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the row of every word, punctuation run and pair of neighbours; pairs have half the buckets."""
-    tokens, rows = hashed_tokens(data, offsets, WORDS_AND_MARKS)
-    inside = rows[1:] == rows[:-1]
-    pairs = mix(tokens[:-1] * np.uint64(31) + tokens[1:])[inside]
+def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bucket and the row of every word, punctuation run and pair of neighbours, a bounded piece at a time.
+
+    Pairs have half the buckets.
+    """
     shift, half = np.uint64(65 - BUCKET_BITS), 1 << (BUCKET_BITS - 1)
-    buckets = np.concatenate([(tokens >> shift).astype(np.int64), (pairs >> shift).astype(np.int64) + half])
-    return buckets, np.concatenate([rows, rows[1:][inside]])
+    last, row = np.empty(0, np.uint64), np.empty(0, np.int64)  # the token before a piece
+    for tokens, rows in token_pieces(texts, WORDS_AND_MARKS):
+        before, places = np.concatenate([last, tokens]), np.concatenate([row, rows])
+        pairs = mix(before[:-1] * np.uint64(31) + before[1:])[places[1:] == places[:-1]]
+        yield (np.concatenate([(tokens >> shift).astype(np.int64), (pairs >> shift).astype(np.int64) + half]),
+               np.concatenate([rows, places[1:][places[1:] == places[:-1]]]))
+        last, row = before[-1:], places[-1:]
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,10 +46,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for batch in batches:
         wanted = np.asarray(batch.column(0).to_pylist(), bool)
-        for first, data, offsets in text_blocks(batch.column(1)):
-            buckets, rows = ngram_buckets(data, offsets)
+        for buckets, rows in ngram_buckets(batch.column(1)):
             counts[1] += np.bincount(buckets, minlength=counts.shape[1])
-            counts[0] += np.bincount(buckets[wanted[first + rows]], minlength=counts.shape[1])
+            counts[0] += np.bincount(buckets[wanted[rows]], minlength=counts.shape[1])
     found = np.flatnonzero(counts[1])
     yield pa.record_batch([pa.array(found), pa.array(counts[0][found]), pa.array(counts[1][found])], ["bucket", "wanted", "raw"])
 
@@ -67,13 +71,14 @@ class ImportanceModel:
 
         @F.pandas_udf(DoubleType())
         def of(texts: pd.Series) -> pd.Series:
-            out = np.zeros(len(texts))
-            for first, data, offsets in text_blocks(pa.array(texts, pa.string(), from_pandas=True)):
-                buckets, rows = ngram_buckets(data, offsets)
-                count = len(offsets) - 1
-                total = np.bincount(rows, ratios[buckets] - usual, count)
-                out[first:first + count] = total / np.maximum(np.bincount(rows, minlength=count), 1) ** damping / temperature
-            return pd.Series(out)
+            total, n = np.zeros(len(texts)), np.zeros(len(texts))
+            for buckets, rows in ngram_buckets(pa.array(texts, pa.string(), from_pandas=True)):
+                if len(rows):
+                    first = rows.min()
+                    sums = np.bincount(rows - first, ratios[buckets] - usual)
+                    total[first:first + len(sums)] += sums
+                    n[first:first + len(sums)] += np.bincount(rows - first)
+            return pd.Series(total / np.maximum(n, 1) ** damping / temperature)
 
         return of(text)
 

@@ -1,8 +1,11 @@
+import math
 import random
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cinebias.llm.importance import _kth_largest, importance_report, sample_by_importance
+from cinebias.llm.importance import _kth_largest, examples, fit, importance_report, sample_by_importance
 
 SCHEMA = "doc_id LONG, text STRING, weight STRING, key INT"
 
@@ -37,3 +40,24 @@ def test_kth_largest(spark):
     ordered = sorted((r.key for r in values.collect()), reverse=True)
     for k in (1, 5, 6, 250, 500):
         assert _kth_largest(values, k, bins=7) == ordered[k - 1]
+
+
+def test_weights_match_brute_force(spark):
+    """Ratios of n-grams counted one by one; the vocabulary is small, so that hardly any share a bucket."""
+    docs = [(i, text) for i, text, *_ in made_up(240)] + [(900, "good1 bad1, good2!? " * 60_000), (901, None)]
+    frame = spark.createDataFrame(docs, "doc_id LONG, text STRING")
+    chosen = examples(frame.where("doc_id < 200 and doc_id % 4 <> 0"), 1000)
+    counted = {r.example: r.counted for r in chosen.collect()}
+
+    def ngrams(text):
+        tokens = re.findall(r"\w+|[^\w\s]+", text or "")
+        return tokens + list(zip(tokens, tokens[1:]))
+
+    raw = Counter(g for _, t in docs for g in ngrams(t))
+    good = Counter(g for d, t in docs if counted.get(d) for g in ngrams(t))
+    ratio = {g: math.log((good[g] + 10) / (n * good.total() / raw.total() + 10)) for g, n in raw.items()}
+    others = [g for d, t in docs if counted.get(d) is False for g in ngrams(t)]
+    usual = sum(map(ratio.get, others)) / len(others)
+    weights = {r.doc_id: r.weight for r in frame.select("doc_id", fit(frame, chosen).weight(F.col("text")).alias("weight")).collect()}
+    close = [math.isclose(weights[d], sum(ratio[g] - usual for g in ngrams(t)) / max(1, len(ngrams(t))) ** 0.7 / 0.02, rel_tol=0.02, abs_tol=0.5) for d, t in docs]
+    assert sum(close) >= 0.95 * len(close)
