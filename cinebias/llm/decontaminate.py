@@ -7,13 +7,14 @@ shared q-grams are counted in overlapping bands of diagonals, bands with too few
 are dropped, and the rest are aligned within the band.
 
 Documents are only mapped, never shuffled. Items are sent to all tasks in slices
-of bounded size; more items mean more passes.
+of bounded size, one at a time; more items mean more passes.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from cinebias.llm.scratch import written
+
 Q = 8
 SLICE_CHARS = 4_000_000
 _BLOCK_CHARS = 1 << 20
@@ -30,15 +33,13 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 @lru_cache(maxsize=1)
 def _folded() -> np.ndarray:
-    """For each 16-bit code point its lower-case letter or digit, else 0."""
-    letters = (chr(c) if chr(c).isalnum() else "\0" for c in range(1 << 16))
-    return np.array([ord((c.lower() or "\0")[0]) & 0xFFFF for c in letters], np.uint16)
+    """For each code point its lower-case letter or digit, else 0."""
+    return np.array([ord(c.lower()[0]) if c.isalnum() else 0 for c in map(chr, range(sys.maxunicode + 1))], np.uint32)
 
 
 def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The letters and digits of a text, lower-cased, and where they stand in it."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    letters = np.where(codes < 1 << 16, _folded()[codes & 0xFFFF], 0)
+    letters = _folded()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
     at = np.flatnonzero(letters)
     return letters[at], at
 
@@ -152,22 +153,23 @@ def _finder(items: Items):
     return of
 
 
-def _slices(benchmark: DataFrame, edit_rate: float) -> Iterator[Items]:
+def _slices(benchmark: DataFrame, edit_rate: float, slice_chars: int) -> Iterator[tuple[Items, bool]]:
+    """Yield the items in slices of about ``slice_chars`` characters, and whether more follow."""
     part, size = [], 0
     for row in benchmark.select("item_id", "text").where("item_id is not null").distinct().toLocalIterator():
+        if size >= slice_chars:
+            yield Items(part, edit_rate), True
+            part, size = [], 0
         part.append((row["item_id"], row["text"]))
         size += len(row["text"] or "")
-        if size >= SLICE_CHARS:
-            yield Items(part, edit_rate)
-            part, size = [], 0
-    yield Items(part, edit_rate)
+    yield Items(part, edit_rate), False
 
 
 def _found(text: Column | str, items: Items) -> Column:
     return _finder(items)(text)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, slice_chars: int = SLICE_CHARS) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
     Returns doc_id, item_id, ``edits`` and ``position``, about where in the text
@@ -176,19 +178,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1)
     with under Q letters and digits are too short to be told from chance. Null
     and empty texts hold nothing, repeated rows are each reported, items with one
     id and different texts count as that id.
+
+    Each slice of the benchmark but the last is searched for, and its findings are
+    written, before the next one is read, so only one is held at a time.
     """
-    out = None
-    for items in _slices(benchmark, edit_rate):
+    parts = []
+    for items, more in _slices(benchmark, edit_rate, slice_chars):
         found = (docs.select("doc_id", F.explode(_found("text", items)).alias("hit"))
                  .select("doc_id", *[F.col("hit")[i].alias(n) for i, n in enumerate(("item_id", "edits", "position"))]))
-        out = found if out is None else out.unionAll(found)
-    return out
+        parts.append(written(found, "leaks") if more else found)
+    return reduce(DataFrame.unionAll, parts)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) -> DataFrame:
+def decontaminate(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, slice_chars: int = SLICE_CHARS) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; see :func:`contaminated`."""
-    for items in _slices(benchmark, edit_rate):
+    for items, more in _slices(benchmark, edit_rate, slice_chars):
         docs = docs.where(F.size(F.coalesce(_found("text", items), F.array())) == 0)
+        docs = written(docs, "clean") if more else docs
     return docs
 
 

@@ -57,3 +57,20 @@ def test_tables(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3, 4}
     assert decontaminate(docs, benchmark.limit(0)).count() == 6
     assert contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_letters_of_every_script_count():
+    item = "".join(chr(0x10400 + i % 37) for i in range(40))  # capitals beyond the 16-bit code points
+    assert [i for i, _, _ in Items([(5, item)], 0.1).find([f"before {item.lower()} after"])[0]] == [5]
+
+
+def test_large_benchmarks_are_searched_slice_by_slice(spark):
+    rng = random.Random(8)
+    items = [(i, "".join(rng.choices("abcdefghijkl", k=50))) for i in range(9)]
+    benchmark = spark.createDataFrame(items, "item_id LONG, text STRING")
+    docs = spark.createDataFrame([(i, f"some words {t} and more") for i, t in items[:6]] + [(100, items[0][1] + " " + items[7][1]), (101, "clean")], "doc_id LONG, text STRING")
+    expected = {(i, i) for i in range(6)} | {(100, 0), (100, 7)}
+    for slice_chars in (100, 450, 10000):
+        found = [(r.doc_id, r.item_id) for r in contaminated(docs, benchmark, slice_chars=slice_chars).collect()]
+        assert len(found) == 8 and set(found) == expected
+        assert [r.doc_id for r in decontaminate(docs, benchmark, slice_chars=slice_chars).collect()] == [101]
