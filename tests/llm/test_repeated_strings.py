@@ -1,8 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from cinebias.llm import repeated_strings
 from cinebias.llm.repeated_strings import COVER, PERIOD, remove_repeated
 
 
@@ -34,3 +37,11 @@ def test_same_as_counting_all_strings(spark, length):
     got = [(*r[:4], bytes(r[4])) for r in remove_repeated(docs, length, docs_per_group=10, docs_per_slot=15).collect()]
     assert sorted(got, key=str) == brute(rows, length)
     assert remove_repeated(docs.limit(0), length).count() == 0
+
+
+def test_names_of_a_slot_are_looked_up_together(monkeypatch):
+    calls = []
+    monkeypatch.setattr(repeated_strings, "_among", lambda names, known: calls.append(1) or np.isin(names, known))
+    messages = [repeated_strings._messages(g, [np.array([g, 7 << 40, 9 << 40], np.uint64)], 1).to_pandas() for g in range(1, 50)]
+    assert len(repeated_strings._shared(pd.concat(messages), True)) == 49
+    assert len(calls) == 1
