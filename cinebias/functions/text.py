@@ -7,7 +7,7 @@ value becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal integer with an optional sign, and a decimal number with an
@@ -24,6 +24,15 @@ RATING_SEPARATOR = "::|\t"
 CATALOG_SEPARATOR = "::"
 
 
+def with_values(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``frame`` plus ``columns``, each worked out once per row.
+
+    Spark would move a later filter below a plain projection and repeat the
+    columns' expressions there for every mention; it doesn't move one below a generator.
+    """
+    return frame.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")

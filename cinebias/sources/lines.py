@@ -12,21 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinebias.functions.text import (CATALOG_SEPARATOR, RATING_SEPARATOR, parse_decimal,
-                                     parse_long, split_fixed, strip_cr)
+                                     parse_long, split_fixed, strip_cr, with_values)
 
 RATING_FIELDS = ["user_id", "movie_id", "rating", "ts"]
 
 
 def parse_rating_text(frame: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``n_fields`` and the four typed rating fields parsed from ``line_col``."""
-    parts = F.split(strip_cr(F.col(line_col)), RATING_SEPARATOR, -1)
-    return frame.withColumns({
+    parts = F.col("_parts")
+    cut = with_values(frame, {"_parts": F.split(strip_cr(F.col(line_col)), RATING_SEPARATOR, -1)})
+    return with_values(cut, {
         "n_fields": F.size(parts).cast("int"),
         "user_id": parse_long(F.get(parts, 0)),
         "movie_id": parse_long(F.get(parts, 1)),
         "rating": parse_decimal(F.get(parts, 2)),
         "ts": parse_long(F.get(parts, 3)),
-    })
+    }).drop("_parts")
 
 
 def scan_rating_lines(rating_lines: DataFrame) -> DataFrame:

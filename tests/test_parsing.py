@@ -1,10 +1,13 @@
 """Parsing of delivered rating and catalog lines, including malformed ones (all made up)."""
 
+import contextlib
 import datetime
+import io
 
 from pyspark.sql import functions as F
 
 from cinebias.functions.text import extract_year, parse_long, strip_cr, utc_day
+from cinebias.operators.ingest import valid_lines
 from cinebias.sources.lines import scan_movie_lines, scan_rating_lines
 
 RECEIVED = datetime.datetime(2019, 1, 2)
@@ -26,6 +29,15 @@ def test_rating_lines(spark):
         (5, 1, 2, 3.0, 4), (4, 1, 2, -1.0, 1546000000000), (3, 1, 2, 3.0, None)]
 
 
+def test_a_line_is_split_once(spark):
+    """The rules for valid lines mention each field several times."""
+    frame = spark.createDataFrame([("f.dat", 1, "1::2::3::4", RECEIVED)], "source_file STRING, line_no BIGINT, line STRING, received_at TIMESTAMP")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        valid_lines(frame).explain()
+    assert out.getvalue().count("split(") == 1
+
+
 def test_catalog_lines(spark):
     lines = ['6::"Quoted" Film (1990)::Drama', "7::Extra (1991)::A::B", "8::Short (1992)",
              "x::Bad Id (1993)::Drama", " 9::Spaced (1994)::Drama\r", "no separators"]
