@@ -14,6 +14,7 @@ make of a difference.  Effects follow from the sums of one row per movie and use
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -64,33 +65,41 @@ def _spread(batch: DataFrame, history: DataFrame, changed: DataFrame, on: str, t
 
 
 class EffectSums:
-    """The saved sums of a store's ratings; a version for each batch folded in."""
+    """The saved sums of a store's ratings; a version for each fold."""
 
     def __init__(self, store: Store, penalties: Sequence[float]):
         self.store = store
         self.stages = full_stages(penalties)
 
-    def _folder(self, version: str) -> str:
-        return f"{self.store.root}/models/sums-{'-'.join(str(s.penalty) for s in self.stages)}/{version}"
+    def _folder(self, batches: Sequence[str]) -> str:
+        name = hashlib.sha1("\n".join(batches).encode()).hexdigest()[:16]
+        return f"{self.store.root}/models/sums-{'-'.join(str(s.penalty) for s in self.stages)}/{name}"
 
     def _kind(self) -> str:
         return f"{_KIND}-{'-'.join(str(s.penalty) for s in self.stages)}"
 
+    def _latest(self) -> str | None:
+        """The folder of the latest sums."""
+        tables = list(self.store.batches(self._kind()).values())
+        return tables[-1].rsplit("/", 1)[0] if tables else None
+
     def catch_up(self) -> None:
-        """Fold in the delivered ratings, then every committed batch that the sums lack, each once."""
-        done = list(self.store.batches(self._kind()))
-        if not done:
-            self._fold(_START, usable(self.store.ratings(batches=())), None, None)
-            done = [_START]
-        for name, path in self.store.batches("ratings").items():
-            if name not in done:
-                self._fold(name, usable(self.store.spark.read.parquet(path)), done[-1], usable(self.store.ratings(batches=done)))
-                done.append(name)
-
-    def _fold(self, version: str, batch: DataFrame, before: str | None, history: DataFrame | None) -> None:
-        spark, folder = self.store.spark, self._folder(version)
+        """Fold in the delivered ratings, then all committed batches that the sums lack, each once.
+
+        Batches that wait together are folded in together: a fold visits the earlier ratings
+        of all changed movies and users, however small the batch.
+        """
+        if not self.store.batches(self._kind()):
+            self._fold([_START], usable(self.store.ratings(batches=())), None)
+        done = self.store.batches(self._kind())
+        waiting = {name: path for name, path in self.store.batches("ratings").items() if name not in done}
+        if waiting:
+            self._fold(list(waiting), usable(self.store.spark.read.parquet(*waiting.values())), usable(self.store.ratings(batches=done)))
+
+    def _fold(self, batches: Sequence[str], batch: DataFrame, history: DataFrame | None) -> None:
+        spark, folder, before = self.store.spark, self._folder(batches), self._latest()
         movie_penalty, user_penalty = self.stages[0].penalty, self.stages[1].penalty
-        read = lambda key, name: spark.read.parquet(f"{self._folder(before)}/{name}").select(key, *SUMS) if before else spark.createDataFrame([], _sums(key))
+        read = lambda key, name: spark.read.parquet(f"{before}/{name}").select(key, *SUMS) if before else spark.createDataFrame([], _sums(key))
         movies, users = read("movie_id", "movies"), read("user_id", "users")
         batch = batch.select("user_id", "movie_id", "rating")
         history = batch.limit(0) if history is None else history.select("user_id", "movie_id")
@@ -103,12 +112,12 @@ class EffectSums:
         if not self.store.written(f"{folder}/users"):
             _added(users, _spread(batch, history, changed, "movie_id", "user_id"), "user_id").write.mode("overwrite").parquet(f"{folder}/users")
         changed = _changed(spark.read.parquet(f"{folder}/users"), "user_id", user_penalty)
-        self.store.commit(self._kind(), f"{folder}/movies", version,
+        self.store.commit(self._kind(), f"{folder}/movies", batches,
                           _added(movies, _spread(batch, history, changed, "user_id", "movie_id"), "movie_id").select("movie_id", *SUMS))
 
     def model(self) -> EffectsModel:
         """The full model that the latest sums give with the current catalog."""
-        folder = self._folder(list(self.store.batches(self._kind()))[-1])
+        folder = self._latest()
         movies, users = self.store.spark.read.parquet(f"{folder}/movies"), self.store.spark.read.parquet(f"{folder}/users")
         whole = movies.agg(F.sum("n").alias("n"), F.sum("total").alias("total")).first()
         if not whole["n"]:

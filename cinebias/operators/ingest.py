@@ -20,8 +20,6 @@ steps finishes the missing ones.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,9 +99,8 @@ def ingest_rating_lines(store: Store, lines: DataFrame, batch_id: str | None = N
                                              ["source_file", "line_no"], "left"))
     loaded = statuses.where(F.col("status") == "loaded")
     if by_file:
-        for row in loaded.select("source_file").distinct().orderBy("source_file").toLocalIterator():
-            name = hashlib.sha1(row["source_file"].encode()).hexdigest()[:16]
-            store.append_ratings(f"{batch_id}-{name}", loaded.where(F.col("source_file") == row["source_file"]).select(*RATING_FIELDS))
+        name = F.concat(F.lit(f"{batch_id}-"), F.substring(F.sha1("source_file"), 1, 16))
+        store.append_rating_batches(batch_id, loaded.select(*RATING_FIELDS, name.alias("batch")), "batch")
     elif not store.has_batch("ratings", batch_id):
         store.append_ratings(batch_id, loaded.select(*RATING_FIELDS))
     return statuses.select(*STATUS_COLUMNS)

@@ -21,7 +21,7 @@ import hashlib
 import os
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -139,11 +139,19 @@ class Store:
     # ----------------------------------------------------------- batches
     def append_ratings(self, batch_id: str, rows: DataFrame) -> None:
         """Append rows to the ratings table once per batch id."""
-        self._commit("ratings", f"{self.root}/ratings_batches/{batch_id}", batch_id, rows)
+        self.commit("ratings", f"{self.root}/ratings_batches/{batch_id}", [batch_id], rows)
+
+    def append_rating_batches(self, delivery: str, rows: DataFrame, batch: str) -> None:
+        """Append rows in one write, those with the same value of column ``batch`` as a batch of that name."""
+        path = f"{self.root}/ratings_batches/{delivery}"
+        if not self.written(path):
+            rows.repartition(batch).write.mode("overwrite").partitionBy(batch).parquet(path)
+        names = [row[0] for row in rows.select(batch).distinct().orderBy(batch).toLocalIterator()]
+        self._log("ratings", {name: f"{path}/{batch}={name}" for name in names})
 
     def put_catalog(self, version: str, catalog: DataFrame) -> None:
         """Make ``catalog`` the current movies table, once per version id."""
-        self._commit("catalog", f"{self.root}/catalog/{version}", version, catalog)
+        self.commit("catalog", f"{self.root}/catalog/{version}", [version], catalog)
 
     def has_batch(self, kind: str, batch_id: str) -> bool:
         return batch_id in self._logged(kind)
@@ -152,18 +160,20 @@ class Store:
         """The committed batches or versions of a kind, oldest first, and where each is."""
         return self._logged(kind)
 
-    def commit(self, kind: str, path: str, batch_id: str, rows: DataFrame) -> None:
-        """Write ``rows`` to ``path`` and log them as a batch or version, once per id."""
-        self._commit(kind, path, batch_id, rows)
-
-    def _commit(self, kind: str, path: str, batch_id: str, rows: DataFrame) -> None:
-        if batch_id in self._logged(kind):
+    def commit(self, kind: str, path: str, batch_ids: Sequence[str], rows: DataFrame) -> None:
+        """Write ``rows`` to ``path`` and log it under every one of ``batch_ids``, once per id."""
+        if set(batch_ids) <= set(self._logged(kind)):
             return
         if not self.written(path):
             rows.write.mode("overwrite").parquet(path)
-        seq = len(self._logged(kind))
-        entry = self.spark.createDataFrame([(seq, batch_id, path)], "seq INT, id STRING, path STRING")
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log/{kind}")
+        self._log(kind, {batch_id: path for batch_id in batch_ids})
+
+    def _log(self, kind: str, paths: dict[str, str]) -> None:
+        known = self._logged(kind)
+        new = [(batch_id, path) for batch_id, path in paths.items() if batch_id not in known]
+        if new:
+            entries = self.spark.createDataFrame([(len(known) + i, *entry) for i, entry in enumerate(new)], "seq INT, id STRING, path STRING")
+            entries.coalesce(1).write.mode("append").parquet(f"{self.root}/log/{kind}")
 
     def _logged(self, kind: str) -> dict[str, str]:
         try:

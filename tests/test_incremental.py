@@ -59,3 +59,15 @@ def test_shared_workspace(spark, sf_small):
 def test_refresh_by_file(spark, sf_odd):
     frame = refresh.incremental_effects_refresh(spark, sf_odd)
     assert oracle.compare(frame, reference_sql.INCREMENTAL_EFFECTS_REFRESH, sf_odd) == []
+
+
+def test_waiting_batches_are_folded_together(spark, sf_small, tmp_path):
+    store = Store(spark, sf_small, str(tmp_path / "store"))
+    rows = spark.createDataFrame([(1, m, 3.0, m, f"batch-{m}") for m in range(1, 6)], f"{RATINGS}, batch STRING")
+    sums = EffectSums(store, FULL_PENALTIES)
+    for _ in range(2):
+        store.append_rating_batches("made-up", rows, "batch")
+        sums.catch_up()
+    folds = store.batches(sums._kind())
+    assert len(folds) == 6 and len(set(folds.values())) == 1 + 1
+    assert store.ratings().count() == store.source("ratings").count() + 5
