@@ -107,26 +107,26 @@ def stream_movie_rating_stats(store: Store, landing: str) -> DataFrame:
 def stream_daily_rating_counts(store: Store, landing: str) -> DataFrame:
     """Loaded ratings per UTC day of their own time, however late they arrive.
 
-    A line counts when it is valid, its rating is not already in the ratings
-    table (a stream-static anti join) and it is the first of its kind in the
-    stream (deduplication state).  No watermark is set: a late rating still
-    lands in its true day, and past days can change.
+    A line counts when the batch ingest would load it: it is valid, and its rating is
+    neither in the ratings table nor on an earlier line.  Every epoch writes its new
+    ratings to a folder of its own, which later epochs check too; a replayed epoch
+    overwrites its folder.  A late rating still lands in its true day.
     """
     spark = store.spark
     history = store.ratings().select(*RATING_FIELDS)
-    valid = ingest.valid_lines(read_landing(spark, landing, "rating_lines")).select(*RATING_FIELDS)
-    new = valid.join(history, RATING_FIELDS, "left_anti").dropDuplicates(RATING_FIELDS)
-    days = (new.withColumn("day", utc_day(F.col("ts"))).groupBy("day")
-            .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_s")))
-    out = store.path("daily_rating_counts")
+    out = store.path("new_ratings")
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        earlier = [f"{out}/{_epoch(i)}" for i in range(epoch_id)]
+        known = history.unionByName(spark.read.parquet(*earlier)) if earlier else history
+        new = ingest.line_statuses(batch, known).where("status = 'loaded'")
+        new.select(*RATING_FIELDS).write.mode("overwrite").parquet(f"{out}/{_epoch(epoch_id)}")
 
-    _run(days.writeStream.outputMode("complete").foreachBatch(publish),
+    _run(read_landing(spark, landing, "rating_lines").writeStream.foreachBatch(handle),
          f"{store.root}/checkpoints/daily_rating_counts")
-    return store.read("daily_rating_counts").select(
-        "day", "n_ratings", (F.col("_s") / F.col("n_ratings")).alias("mean_rating"))
+    new = _read_epochs(store, "new_ratings", history.limit(0))
+    return (new.groupBy(utc_day(F.col("ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")))
 
 
 def stream_model_rmse(store: Store, landing: str, model: EffectsModel) -> DataFrame:

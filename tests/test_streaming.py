@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result, also across a restart."""
 
 import datetime
+import os
 import tempfile
 
 from cinebias.operators import ingest
@@ -68,6 +69,8 @@ def test_stream_daily_counts_with_restart(spark, sf_small):
         n, s = expected.get(day, (0, 0.0))
         expected[day] = (n + 1, s + r["rating"])
     assert {d: (n, s / n) for d, (n, s) in expected.items()} == streamed
+    # New ratings are kept in the epochs' folders, not in state that grows with the stream.
+    assert not os.path.exists(f"{root}/stream/checkpoints/daily_rating_counts/state")
 
 
 def test_stream_movie_stats(spark, sf_small):
