@@ -62,33 +62,53 @@ class Inputs:
             self._splits = Store.for_job(self.spark, self.base, f"shared/{self.data_version()}")
         return self._splits
 
-    def holdout(self) -> DataFrame:
-        """dev and validation rows, written once as a table partitioned by split."""
+    def _holdout(self) -> DataFrame:
+        """Ratings of both sides of the holdout, written once as a table partitioned by split.
+
+        Splits are stored without titles, genres and years: these would take most of the room.
+        """
         store = self.split_store()
         if not store.has("holdout"):
             split = holdout_with_add_back(self.usable_ratings(), materialize=store.scratch)
-            self.with_titles(split).write.mode("overwrite").partitionBy("split").parquet(store.path("holdout"))
+            split.write.mode("overwrite").partitionBy("split").parquet(store.path("holdout"))
         return store.read("holdout")
 
+    def _train_test(self) -> DataFrame:
+        """Ratings of train, test and dropped rows of dev, written once, partitioned by split."""
+        store = self.split_store()
+        if not store.has("train_test"):
+            split = train_test_with_drop(self.dev_ratings(), materialize=store.scratch)
+            split.write.mode("overwrite").partitionBy("split").parquet(store.path("train_test"))
+        return store.read("train_test")
+
+    def dev_ratings(self) -> DataFrame:
+        return self._holdout().where(F.col("split") == "dev").drop("split")
+
+    def train_ratings(self) -> DataFrame:
+        return self._train_test().where(F.col("split") == "train").drop("split")
+
+    def test_ratings(self) -> DataFrame:
+        return self._train_test().where(F.col("split") == "test").drop("split")
+
+    def holdout(self) -> DataFrame:
+        """dev and validation rows with title, genres and year."""
+        return self.with_titles(self._holdout())
+
     def dev(self) -> DataFrame:
-        return self.holdout().where(F.col("split") == "dev").drop("split")
+        return self.with_titles(self.dev_ratings())
 
     def validation(self) -> DataFrame:
         return self.holdout().where(F.col("split") == "validation").drop("split")
 
     def train_test(self) -> DataFrame:
-        """train, test and dropped rows of dev, written once, partitioned by split."""
-        store = self.split_store()
-        if not store.has("train_test"):
-            split = train_test_with_drop(self.dev(), materialize=store.scratch)
-            split.write.mode("overwrite").partitionBy("split").parquet(store.path("train_test"))
-        return store.read("train_test")
+        """train, test and dropped rows of dev with title, genres and year."""
+        return self.with_titles(self._train_test())
 
     def train(self) -> DataFrame:
-        return self.train_test().where(F.col("split") == "train").drop("split")
+        return self.with_titles(self.train_ratings())
 
     def test(self) -> DataFrame:
-        return self.train_test().where(F.col("split") == "test").drop("split")
+        return self.with_titles(self.test_ratings())
 
     # -------------------------------------------------------------- models
     def fit(self, rows: DataFrame, stages, mu: float | None = None) -> EffectsModel:

@@ -186,14 +186,14 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
 def validate_full_model(spark: SparkSession, base: str) -> DataFrame:
     """The full model refitted on dev with a fresh mean, scored on validation."""
     job = Inputs(spark, base, "validate_full_model")
-    model = job.fit(job.dev(), fx.full_stages())
+    model = job.fit(job.dev_ratings(), fx.full_stages())
     return job.store.write("validation_result", evaluation.model_rmse(model, job.validation()))
 
 
 def validate_item_user_model(spark: SparkSession, base: str) -> DataFrame:
     """The shrunken movie and user model refitted on dev, scored on validation."""
     job = Inputs(spark, base, "validate_item_user_model")
-    model = job.fit(job.dev(), fx.PRESETS[4][1])
+    model = job.fit(job.dev_ratings(), fx.PRESETS[4][1])
     return job.store.write("validation_result", evaluation.model_rmse(model, job.validation()))
 
 
@@ -323,8 +323,8 @@ def recommend_for_user_as_written(spark: SparkSession, base: str,
     """Five movies for one user from the model fitted on train, excluding movies rated in dev."""
     job = Inputs(spark, base, "recommend_for_user_as_written")
     user = recommend.sample_user(job.ratings()) if user_id is None else user_id
-    model = job.fit(job.train(), fx.PRESETS[4][1])
-    return recommend.recommend_for_user(model, job.dev(), job.movies(), user)
+    model = job.fit(job.train_ratings(), fx.PRESETS[4][1])
+    return recommend.recommend_for_user(model, job.dev_ratings(), job.movies(), user)
 
 
 def _all_users(job: Inputs, model: fx.EffectsModel) -> DataFrame:

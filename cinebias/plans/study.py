@@ -29,17 +29,17 @@ def rating_study_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole study as one report table; each part is also written as its own table."""
     job = Inputs(spark, base, "rating_study_report")
     store = job.store
-    train, test, dev, validation = job.train(), job.test(), job.dev(), job.validation()
+    train, test, dev, validation = job.train_ratings(), job.test_ratings(), job.dev_ratings(), job.validation()
     sizes = spark.createDataFrame(
         [("rated rows", float(job.rated().count())), ("usable rows", float(job.usable_rated().count())),
          ("dev rows", float(dev.count())), ("validation rows", float(validation.count())),
          ("train rows", float(train.count())), ("test rows", float(test.count()))],
         "item STRING, value DOUBLE")
-    board = store.write("leaderboard", evaluation.leaderboard(train, test, job.scratch))
+    board = store.write("leaderboard", evaluation.leaderboard(job.train(), job.test(), job.scratch))
     movie_effects = job.fit(train, [("movie", 0.0)]).tables[0]
     summary = store.write("item_effect_summary", explore.effect_summary(movie_effects))
-    years = store.write("year_deviation", explore.year_deviation(dev, fx.global_mean(train)[0]))
-    genres = store.write("genre_profile", explore.genre_profile(dev))
+    years = store.write("year_deviation", explore.year_deviation(job.dev(), fx.global_mean(train)[0]))
+    genres = store.write("genre_profile", explore.genre_profile(job.dev()))
     model = job.fit(train, fx.PRESETS[4][1])
     user = recommend.sample_user(job.ratings())
     recs = store.write("sample_recommendations",

@@ -74,3 +74,9 @@ def test_popular_movies_are_summed_before_they_are_shuffled(spark, job):
     assert effects[0].keys() == effects[1].keys()
     for key, (n, effect) in effects[0].items():
         assert n == effects[1][key][0] and abs(effect - effects[1][key][1]) < 1e-9
+
+
+def test_splits_are_stored_without_titles(job):
+    job.train_test()
+    for name in ("holdout", "train_test"):
+        assert set(job.split_store().read(name).columns) == {"user_id", "movie_id", "rating", "ts", "split"}
