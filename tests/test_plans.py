@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -76,6 +77,11 @@ def test_popular_movies_are_summed_before_they_are_shuffled(spark, job):
         assert n == effects[1][key][0] and abs(effect - effects[1][key][1]) < 1e-9
 
 
+def test_cross_validation_shuffles_plain_rows_by_user(job):
+    text = plan(tuning.cross_validate(job.dev_ratings(), [0.0, 5.0], materialize=job.scratch))
+    assert "hashpartitioning(user_id" in text and not re.search(r"hashpartitioning\(user_id#\w+, k#", text)
+
+
 def test_splits_are_stored_without_titles(job):
     job.train_test()
     for name in ("holdout", "train_test"):
