@@ -77,6 +77,15 @@ def test_popular_movies_are_summed_before_they_are_shuffled(spark, job):
         assert n == effects[1][key][0] and abs(effect - effects[1][key][1]) < 1e-9
 
 
+def test_wide_user_sums_are_not_shuffled_or_written(job):
+    written = []
+    keep = lambda name, frame: written.append(name) or frame
+    train, test, grid = job.train(), job.test(), [0.0, 5.0]
+    tuning.sweep_stage(train, test, fx.full_stages(), 0, grid, materialize=keep)
+    tuning.sweep_two_penalties(train, test, grid, grid, materialize=keep)
+    assert "sweep_3_sums" in written and not [name for name in written if "user" in name]
+
+
 def test_cross_validation_shuffles_plain_rows_by_user(job):
     text = plan(tuning.cross_validate(job.dev_ratings(), [0.0, 5.0], materialize=job.scratch))
     assert "hashpartitioning(user_id" in text and not re.search(r"hashpartitioning\(user_id#\w+, k#", text)
