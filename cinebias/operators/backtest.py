@@ -40,12 +40,13 @@ def _tested(rows: DataFrame, movie_sums: DataFrame, catalog: DataFrame, years: l
         return F.array(*[value(i, F.col("test_year") < year, F.lit(mean)) for i, (year, mean) in enumerate(zip(years, means))])
 
     n, total = F.col("n"), F.col("total")
-    movies = movie_sums.groupBy("movie_id").agg(
+    # Rows are shuffled by key before they meet the wide sums, so a task holds those of its own keys only.
+    movies = movie_sums.repartition("movie_id").groupBy("movie_id").agg(
         per_year(lambda i, earlier, mean: F.sum(F.when(earlier, n))).alias("n"),
         per_year(lambda i, earlier, mean: F.sum(F.when(earlier, total - n * mean))).alias("rest"))
     movies = materialize("backtest_movies", movies.withColumn("effects", F.zip_with("rest", "n", lambda r, m: r / (m + penalties[0]))))
     rating, own = F.col("rating"), F.col("effects")
-    users = rows.join(movies.select("movie_id", "effects"), "movie_id").groupBy("user_id").agg(
+    users = rows.repartition("user_id").join(F.broadcast(movies.select("movie_id", "effects")), "movie_id").groupBy("user_id").agg(
         per_year(lambda i, earlier, mean: F.sum(F.when(earlier, rating - mean - own[i])) / (F.count(F.when(earlier, 1)) + penalties[1])).alias("effects"))
     users = materialize("backtest_users", users)
     taken = rows.join(users, "user_id").groupBy("movie_id").agg(

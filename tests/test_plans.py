@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cinebias.operators import effects as fx
-from cinebias.operators import evaluation, recommend, splits, tuning
+from cinebias.operators import backtest, evaluation, recommend, splits, tuning
 from cinebias.operators.enrich import catalog_attributes
 from cinebias.plans.common import Inputs
 
@@ -95,3 +95,10 @@ def test_splits_are_stored_without_titles(job):
     job.train_test()
     for name in ("holdout", "train_test"):
         assert set(job.split_store().read(name).columns) == {"user_id", "movie_id", "rating", "ts", "split"}
+
+
+def test_backtest_gathers_a_users_ratings_before_summing(job):
+    plans = {}
+    keep = lambda name, frame: plans.setdefault(name, plan(frame)) and job.scratch(name, frame)
+    backtest.backtest_by_year(job.ratings(), catalog_attributes(job.movies()), materialize=keep)
+    assert "REPARTITION_BY_COL" in plans["backtest_users"]
