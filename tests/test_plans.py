@@ -97,6 +97,12 @@ def test_splits_are_stored_without_titles(job):
         assert set(job.split_store().read(name).columns) == {"user_id", "movie_id", "rating", "ts", "split"}
 
 
+def test_approximate_sample_is_drawn_once(job):
+    written = []
+    splits.approx_holdout(job.usable_ratings(), materialize=lambda name, frame: written.append(name) or frame)
+    assert written == ["flagged"]
+
+
 def test_backtest_gathers_a_users_ratings_before_summing(job):
     plans = {}
     keep = lambda name, frame: plans.setdefault(name, plan(frame)) and job.scratch(name, frame)
