@@ -6,8 +6,8 @@ landed is processed (``availableNow``).  Progress and state live in a
 checkpoint folder under the store, so a stopped job restarts where it left
 off:
 
-* aggregations keep their running state in Spark's state store and rewrite a
-  complete result table every batch;
+* running movie statistics keep their state in Spark's state store and rewrite a
+  complete result table every batch; daily figures are written per micro-batch and added up;
 * ingest-style jobs hand each micro-batch to the batch ingest with the batch
   id ``epoch-<n>``; a replayed epoch finds its journal and changes nothing,
   so every line is handled exactly once.
@@ -130,20 +130,24 @@ def stream_daily_rating_counts(store: Store, landing: str) -> DataFrame:
 
 
 def stream_model_rmse(store: Store, landing: str, model: EffectsModel) -> DataFrame:
-    """A fixed model's error on rating lines as they land, per UTC day of arrival and overall."""
+    """A fixed model's error on rating lines as they land, per UTC day of arrival and overall.
+
+    Every epoch writes its lines' error sums per day to a folder of its own, which a
+    replayed epoch overwrites; the result adds them up.
+    """
     spark = store.spark
     attrs = catalog_attributes(store.movies()).select("movie_id", "year", "genres")
-    lines = ingest.valid_lines(read_landing(spark, landing, "rating_lines"))
-    scored = model.transform(lines.select("received_at", *RATING_FIELDS).join(attrs, "movie_id", "left"))
-    sums = monitor.error_sums(scored)
-    out = store.path("daily_error_sums")
+    out = store.path("epoch_error_sums")
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        lines = ingest.valid_lines(batch).select("received_at", *RATING_FIELDS)
+        scored = model.transform(lines.join(attrs, "movie_id", "left"))
+        monitor.error_sums(scored).write.mode("overwrite").parquet(f"{out}/{_epoch(epoch_id)}")
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish),
-         f"{store.root}/checkpoints/daily_error_sums")
-    return monitor.error_from_sums(store.read("daily_error_sums"))
+    _run(read_landing(spark, landing, "rating_lines").writeStream.foreachBatch(handle),
+         f"{store.root}/checkpoints/epoch_error_sums")
+    empty = spark.createDataFrame([], "day DATE, n_lines BIGINT, n_scored BIGINT, sse DOUBLE")
+    return monitor.error_from_sums(_read_epochs(store, "epoch_error_sums", empty))
 
 
 # ------------------------------------------------------------------- requests

@@ -4,7 +4,8 @@ import datetime
 import os
 import tempfile
 
-from cinebias.operators import ingest
+from cinebias.operators import ingest, monitor
+from cinebias.operators.effects import fit
 from cinebias.store import Store
 from cinebias.streaming import jobs
 
@@ -73,6 +74,30 @@ def test_stream_daily_counts_with_restart(spark, sf_small):
     assert not os.path.exists(f"{root}/stream/checkpoints/daily_rating_counts/state")
 
 
+def test_stream_model_error_with_restart(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store = Store(spark, sf_small, f"{root}/stream")
+    user = store.ratings().where("user_id IS NOT NULL").first()["user_id"]
+    # Made-up deliveries of a known user and of others that the model lacks, over three days.
+    rows = [("d.dat", i, f"{user if i % 3 else 920000 + i}::{i % 5 + 1}::{(i % 9 + 1) / 2}::{EPOCH}" if i % 11 else "broken",
+             RECEIVED + datetime.timedelta(hours=2 * i)) for i in range(1, 31)]
+    model = fit(store.ratings(), [("movie", 4.9), ("user", 4.9)], materialize=store.scratch)
+    landing = f"{root}/landing"
+    land(spark, landing, rows, 0, 2)
+    jobs.stream_model_rmse(store, landing, model)
+    land(spark, landing, rows, 2, 3)
+    streamed = {r["day"]: r for r in jobs.stream_model_rmse(store, landing, model).collect()}
+    frame = spark.createDataFrame(rows, "source_file STRING, line_no BIGINT, line STRING, received_at TIMESTAMP")
+    batch = {r["day"]: r for r in monitor.daily_error(model.transform(ingest.valid_lines(frame))).collect()}
+    assert streamed.keys() == batch.keys() and batch[None]["n_scored"] > 0
+    for day, row in batch.items():
+        assert (streamed[day]["n_lines"], streamed[day]["n_scored"]) == (row["n_lines"], row["n_scored"])
+        assert abs((streamed[day]["rmse"] or 0) - (row["rmse"] or 0)) < 1e-9
+    # Each epoch's sums have a folder of their own: no state is shuffled or kept.
+    assert not os.path.exists(f"{root}/stream/checkpoints/epoch_error_sums/state")
+    assert len([name for name in os.listdir(store.path("epoch_error_sums")) if name.startswith("epoch-")]) == 3
+
+
 def test_stream_movie_stats(spark, sf_small):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     store = Store(spark, sf_small, f"{root}/stream")
