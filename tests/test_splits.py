@@ -101,3 +101,14 @@ def test_replaced_ratings_get_a_new_split(spark, sf_small, tmp_path):
     fewer.write.mode("overwrite").parquet(f"{tmp_path}/ratings.parquet")
     spark.catalog.refreshByPath(str(tmp_path))
     assert before > 500 and Inputs(spark, str(tmp_path), "replaced").holdout().count() == 500
+
+
+def test_digests_are_not_worked_out_again_in_filters(spark, tmp_path):
+    def keep(name, frame):
+        frame.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    rows = spark.range(1000).selectExpr("id % 50 AS user_id", "id % 7 AS movie_id", "(id % 10 + 1) / 2D AS rating", "id AS ts")
+    plan = splits.stratified_sample(rows, 0.1, 1, materialize=keep)._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5(" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "md5(" in line]
