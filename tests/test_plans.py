@@ -5,10 +5,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinebias.operators import effects as fx
 from cinebias.operators import backtest, evaluation, recommend, splits, tuning
 from cinebias.operators.enrich import catalog_attributes
+from cinebias.operators.joint import keep_by_user
 from cinebias.plans.common import Inputs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -86,6 +88,27 @@ def test_wide_user_sums_are_not_shuffled_or_written(job):
     assert "sweep_3_sums" in written and not [name for name in written if "user" in name]
 
 
+def test_penalty_search_shuffles_ratings_once(job):
+    plans = {}
+
+    def keep(name, frame):
+        plans[name] = plan(frame)
+        return job.scratch(name, frame)
+
+    catalog = catalog_attributes(job.movies())
+    kept = [keep_by_user(rows.drop("ts"), 4) for rows in (job.train_ratings(), job.test_ratings())]
+    try:
+        train, test = [rows.join(F.broadcast(catalog), "movie_id", "left") for rows in kept]
+        for vary in range(4):
+            plans["scores"] = plan(tuning.sweep_stage(train, test, fx.full_stages(), vary, [0.0, 5.0], materialize=keep, by_user=True))
+            for text in plans.values():
+                # What is printed of the cached tables themselves holds their one shuffle.
+                assert text.count("hashpartitioning(user_id") == text.count("REPARTITION_BY_NUM")
+    finally:
+        for rows in kept:
+            rows.unpersist()
+
+
 def test_cross_validation_shuffles_plain_rows_by_user(job):
     text = plan(tuning.cross_validate(job.dev_ratings(), [0.0, 5.0], materialize=job.scratch))
     assert "hashpartitioning(user_id" in text and not re.search(r"hashpartitioning\(user_id#\w+, k#", text)
