@@ -10,9 +10,10 @@ key columns, so the sample does not depend on row order or partitioning.
 Within a stratum the rows with the smallest digests are taken.  Ranking a
 whole stratum would put it in one task, so instead:
 
-1. rows are counted per (stratum, digest prefix); that table has at most
-   ``strata * 16**digits`` rows and is broadcast;
-2. a running count over the prefixes takes whole buckets in or out;
+1. every row's digest is worked out once and its prefix stored with the row;
+   rows are counted per (stratum, prefix), at most ``strata * 16**digits`` counts;
+2. a running count over the prefixes finds each stratum's boundary: buckets
+   below it are taken whole, those above it are left out;
 3. only the one boundary bucket per stratum is ranked, on distinct rows, so
    a group of identical copies is a single row with a copy count; its copies
    are expanded again in chunks spread over many tasks.
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 QUANTILE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 RATING_KEYS = ["user_id", "movie_id", "rating", "ts"]
-DIGEST_DIGITS = 4
+DIGEST_DIGITS = 3
 EXPAND_CHUNK = 1 << 20
 
 Materialize = Callable[[str, DataFrame], DataFrame]
@@ -48,10 +49,11 @@ def cut_points(rows: DataFrame, label: str = "rating") -> list[float]:
 
     ``percentile`` keeps a map from value to count in its buffer and combines
     it map-side, so its state is bounded by the number of distinct labels,
-    ten on a half-star scale.
+    ten on a half-star scale.  Labels are counted first, which is faster.
     """
     probs = F.array(*[F.lit(p) for p in QUANTILE_PROBS])
-    values = rows.where(F.col(label).isNotNull()).agg(F.percentile(label, probs)).first()[0]
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    values = counts.agg(F.percentile(label, probs, F.col("_n"))).first()[0]
     return sorted(set(values)) if values else []
 
 
@@ -112,36 +114,32 @@ def stratified_sample(rows: DataFrame, fraction: float, seed: int,
         keyed = rows.join(cuts, group).withColumn("stratum", stratum).drop("_cuts")
     else:
         keyed = rows.withColumn("stratum", stratum_of(F.col(label), cut_points(rows, label)))
-    keyed = keyed.withColumn("_h", row_digest(seed, [*group, *keys]))
-    # The prefix stays text, which sorts like its number: reading it as one can give NULL, and Spark
-    # would work out every digest once more to rule that out before the join.
-    keyed = keyed.withColumn("_b", F.substring("_h", 1, digits))
+    digest = row_digest(seed, [*group, *keys])
+    # A digest takes longer than reading a stored row: each is worked out once, and its prefix kept with the row.
+    keyed = materialize("sample_rows", keyed.withColumn("_b", F.substring(digest, 1, digits)))
     part_cols = [*group, "stratum"]
 
     by_prefix = Window.partitionBy(*part_cols).orderBy("_b")
-    before = F.coalesce(F.sum("_n").over(by_prefix.rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0))
+    upto = F.sum("_n").over(by_prefix.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     quota = F.ceil(F.lit(Decimal(str(fraction))) * F.sum("_n").over(Window.partitionBy(*part_cols)))
-    buckets = (keyed.groupBy(*part_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumns({"_before": before, "_quota": quota.cast("bigint")})
-               .select(*part_cols, "_b",
-                       F.when(F.col("_before") + F.col("_n") <= F.col("_quota"), "all")
-                        .when(F.col("_before") >= F.col("_quota"), "none")
-                        .otherwise("part").alias("_take"),
-                       (F.col("_quota") - F.col("_before")).alias("_need")))
-    buckets = materialize("sample_buckets", buckets)
+    boundary = F.struct("_b", (F.col("_quota") - F.col("_upto") + F.col("_n")).alias("_need"))
+    edges = (keyed.groupBy(*part_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumns({"_upto": upto, "_quota": quota.cast("bigint")})
+             .groupBy(*part_cols).agg(F.min(F.when(F.col("_upto") > F.col("_quota"), boundary)).alias("_edge"))
+             .select(*part_cols, F.col("_edge._b").alias("_edge"), F.col("_edge._need").alias("_need")))
+    edges = materialize("sample_edges", edges)
     if not group:
-        # At most strata * 16**digits rows: a bounded table, safe to broadcast.
-        buckets = F.broadcast(buckets)
-    flagged = keyed.join(buckets, [*part_cols, "_b"])
+        edges = F.broadcast(edges)  # one row per stratum
+    flagged = keyed.join(edges, part_cols)
 
     out_cols = [*columns, "stratum", "sampled"]
-    whole = (flagged.where(F.col("_take") != "part")
-             .withColumn("sampled", F.col("_take") == "all").select(*out_cols))
+    # Without a boundary bucket the whole stratum is sampled.
+    whole = (flagged.where(F.col("_edge").isNull() | (F.col("_b") != F.col("_edge")))
+             .withColumn("sampled", F.coalesce(F.col("_b") < F.col("_edge"), F.lit(True))).select(*out_cols))
 
     order = ["_h", *keys, *[c for c in columns if c not in keys]]
     by_digest = Window.partitionBy(*part_cols, "_b").orderBy(*order)
-    distinct = (flagged.where(F.col("_take") == "part")
+    distinct = (flagged.where(F.col("_b") == F.col("_edge")).withColumn("_h", digest)
                 .groupBy(*dict.fromkeys([*columns, *part_cols, "_b", "_h", "_need"]))
                 .agg(F.count(F.lit(1)).alias("_m")))
     taken = F.coalesce(F.sum("_m").over(by_digest.rowsBetween(Window.unboundedPreceding, -1)),
@@ -209,7 +207,7 @@ def holdout_with_add_back(rated: DataFrame, fraction: float = 0.1, seed: int = 1
                           keys: Sequence[str] = RATING_KEYS,
                           materialize: Materialize = _keep) -> DataFrame:
     """Split usable rows into 'dev' and 'validation'; uncovered held-out rows return to dev."""
-    flagged = materialize("flagged", stratified_sample(rated, fraction, seed, keys, materialize=materialize))
+    flagged = stratified_sample(rated, fraction, seed, keys, materialize=materialize)
     return coverage_split(flagged, "dev", "validation", "dev")
 
 
@@ -217,7 +215,7 @@ def train_test_with_drop(dev: DataFrame, fraction: float = 0.2, seed: int = 1974
                          keys: Sequence[str] = RATING_KEYS,
                          materialize: Materialize = _keep) -> DataFrame:
     """Split dev into 'train' and 'test'; uncovered held-out rows become 'dropped'."""
-    flagged = materialize("flagged", stratified_sample(dev, fraction, seed, keys, materialize=materialize))
+    flagged = stratified_sample(dev, fraction, seed, keys, materialize=materialize)
     return coverage_split(flagged, "train", "test", "dropped")
 
 

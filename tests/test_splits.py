@@ -112,3 +112,17 @@ def test_digests_are_not_worked_out_again_in_filters(spark, tmp_path):
     plan = splits.stratified_sample(rows, 0.1, 1, materialize=keep)._jdf.queryExecution().optimizedPlan().toString()
     assert "md5(" in plan
     assert not [line for line in plan.splitlines() if "Filter" in line and "md5(" in line]
+
+
+def test_only_boundary_rows_need_their_digest_again(spark, tmp_path):
+    plans = {}
+
+    def keep(name, frame):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        frame.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    rows = spark.range(1000).selectExpr("id % 50 AS user_id", "id % 7 AS movie_id", "(id % 10 + 1) / 2D AS rating", "id AS ts")
+    plans["flagged"] = splits.stratified_sample(rows, 0.1, 1, materialize=keep)._jdf.queryExecution().optimizedPlan().toString()
+    assert [name for name, text in plans.items() if "md5(" in text] == ["sample_rows", "flagged"]
+    assert sum("md5(" in line for line in plans["flagged"].splitlines()) == 1
