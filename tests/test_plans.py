@@ -131,3 +131,18 @@ def test_backtest_gathers_a_users_ratings_before_summing(job):
     keep = lambda name, frame: plans.setdefault(name, plan(frame)) and job.scratch(name, frame)
     backtest.backtest_by_year(job.ratings(), catalog_attributes(job.movies()), materialize=keep)
     assert "REPARTITION_BY_COL" in plans["backtest_users"]
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Spark broadcasts nothing by itself, as when every table is large."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_shared_penalty_sweep_shuffles_plain_ratings(job, large_tables):
+    text = plan(tuning.sweep_stage(job.train_ratings(), job.test_ratings(), [("movie", 0), ("user", 0)], 0, [0.0, 5.0], tied=[1], materialize=job.scratch))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: .*REPARTITION_BY_COL", text)
+    assert shuffled and not any("_hs#" in columns for columns in shuffled)
