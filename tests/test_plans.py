@@ -146,3 +146,8 @@ def test_shared_penalty_sweep_shuffles_plain_ratings(job, large_tables):
     text = plan(tuning.sweep_stage(job.train_ratings(), job.test_ratings(), [("movie", 0), ("user", 0)], 0, [0.0, 5.0], tied=[1], materialize=job.scratch))
     shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: .*REPARTITION_BY_COL", text)
     assert shuffled and not any("_hs#" in columns for columns in shuffled)
+
+
+def test_separate_penalties_never_shuffle_ratings_by_movie(job, large_tables):
+    text = plan(tuning.sweep_two_penalties(job.train_ratings(), job.test_ratings(), [0.0, 5.0], [0.0, 5.0], materialize=job.scratch))
+    assert "hashpartitioning(user_id#" in text and "hashpartitioning(movie_id#" not in text
