@@ -45,9 +45,11 @@ def _free(taken: Column, size: Column, k: int) -> Column:
 def tastes(ordered: DataFrame, users: DataFrame, ratings: DataFrame, penalty: float = TASTE_PENALTY) -> DataFrame:
     """user_id, effect, shelf, size, taste and the positions seen, for every shelf in a user's history.
 
-    Ratings without a value count as seen, not as taste.
+    Ratings without a value count as seen, not as taste.  They are shuffled once, by user, as plain
+    rows: a user has few ratings per shelf, so sums and sets made before would take more room.
     """
-    known = ratings.join(ordered, "movie_id").groupBy("user_id", "shelf", "size").agg(
+    by_user = ratings.select("user_id", "movie_id", "rating").repartition("user_id")
+    known = by_user.join(F.broadcast(ordered), "movie_id").groupBy("user_id", "shelf", "size").agg(
         F.count("rating").alias("n"), F.sum(F.col("rating") - F.col("part")).alias("total"), F.collect_set("pos").alias("seen"))
     taste = (F.coalesce("total", F.lit(0.0)) - F.col("n") * F.col("effect")) / (F.col("n") + penalty)
     return known.join(users, "user_id").select("user_id", "effect", "shelf", "size", taste.alias("taste"), "seen")
@@ -70,7 +72,7 @@ def recommend_by_taste(model: EffectsModel, ratings: DataFrame, movies: DataFram
 
     def best(places: DataFrame) -> DataFrame:
         """The k best of each user's places (shelf, pos)."""
-        scored = places.join(ordered.drop("size"), ["shelf", "pos"]).withColumn("prediction", F.col("part") + F.col("shift"))
+        scored = places.join(F.broadcast(ordered.drop("size")), ["shelf", "pos"]).withColumn("prediction", F.col("part") + F.col("shift"))
         order = Window.partitionBy("user_id").orderBy(F.desc(F.round("prediction", RANK_DIGITS)), "movie_id")
         return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinebias.operators import effects as fx
-from cinebias.operators import backtest, evaluation, recommend, splits, tuning
+from cinebias.operators import backtest, evaluation, recommend, splits, taste, tuning
 from cinebias.operators.enrich import catalog_attributes
 from cinebias.operators.joint import keep_by_user
 from cinebias.plans.common import Inputs
@@ -151,3 +151,10 @@ def test_shared_penalty_sweep_shuffles_plain_ratings(job, large_tables):
 def test_separate_penalties_never_shuffle_ratings_by_movie(job, large_tables):
     text = plan(tuning.sweep_two_penalties(job.train_ratings(), job.test_ratings(), [0.0, 5.0], [0.0, 5.0], materialize=job.scratch))
     assert "hashpartitioning(user_id#" in text and "hashpartitioning(movie_id#" not in text
+
+
+def test_tastes_shuffle_ratings_once_by_user(spark, job, large_tables):
+    ordered = spark.createDataFrame([(1, 0.5, 1, 1, 1)], "movie_id BIGINT, part DOUBLE, shelf INT, pos INT, size INT")
+    users = spark.createDataFrame([(1, 0.1)], "user_id BIGINT, effect DOUBLE")
+    keys = re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan(taste.tastes(ordered, users, job.ratings())))
+    assert len(keys) == 2 and all(re.fullmatch(r"user_id#\d+L?", key) for key in keys)
